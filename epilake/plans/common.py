@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.schemas import TABLES
@@ -24,3 +27,12 @@ def load_ordered(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's output root."""
     return "/".join([output_root(spark), *parts])
+
+
+def source_tag(sf_dir: str) -> str:
+    """A short stable name for a source folder.
+
+    Tables that accumulate across runs (upsert targets, stream checkpoints)
+    live under it, so feeds from different folders never mix.
+    """
+    return hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]

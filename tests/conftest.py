@@ -72,6 +72,7 @@ def duck_rows(sql: str, folder: str, digits: int | None = None) -> list[tuple]:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"SET VARIABLE {t}_path = '{path}'")
     out = con.execute(sql).fetchall()
     return sorted((tuple(_norm(v, digits) for v in r) for r in out), key=repr)
 
