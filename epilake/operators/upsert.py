@@ -21,64 +21,86 @@ from pyspark.sql import types as T
 from epilake.session import checkpoint_dir
 
 
+PART = "_part"
+
+
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table stored at ``path`` in ``schema`` column order, or None if absent."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path)
         df.schema  # resolves the path
     except AnalysisException:
         return None
-    return df.select(*schema.fieldNames())
-
-
-def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _touched(existing: DataFrame, updates: DataFrame, partition_col: str) -> DataFrame:
-    parts = updates.select(partition_col).distinct()
-    return existing.join(parts, on=partition_col, how="left_semi")
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+    except AnalysisException:
+        return None
+    return df
 
 
 def _merge_and_write(spark: SparkSession, path: str, merged: DataFrame, schema: T.StructType,
-                     partition_col: str) -> DataFrame:
+                     partition: Column | None) -> DataFrame:
     checkpoint_dir(spark)
-    frozen = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    _write_partitions(frozen, path, partition_col)
+    cols = schema.fieldNames()
+    if partition is None:
+        frozen = merged.select(*cols).checkpoint(eager=True)
+        frozen.write.mode("overwrite").parquet(path)
+    else:
+        frozen = merged.select(*cols, partition.alias(PART)).checkpoint(eager=True)
+        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(path))
     return read_table_at(spark, path, schema)
 
 
+def _touched(spark: SparkSession, path: str, schema: T.StructType, updates: DataFrame,
+             partition: Column | None) -> DataFrame | None:
+    """Stored rows that share a partition with the updates (all rows if unpartitioned)."""
+    stored = _stored(spark, path, schema)
+    if stored is None:
+        return None
+    cols = schema.fieldNames()
+    if partition is None:
+        return stored.select(*cols)
+    parts = updates.select(partition.alias(PART)).distinct()
+    return stored.join(parts, on=PART, how="left_semi").select(*cols)
+
+
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
-                  keys: Sequence[str], order: Sequence[Column], partition_col: str) -> DataFrame:
+                  keys: Sequence[str], order: Sequence[Column],
+                  partition: Column | None = None) -> DataFrame:
     """Keep, per key, the row greatest in ``order`` among stored and new rows.
 
-    Re-applying rows that are older than the stored ones changes nothing.
-    Returns the whole table as stored after the upsert.
+    ``partition`` is an expression over the key columns (such as the month
+    of a date) under which the table is stored; only partitions the new rows
+    touch are read and rewritten. Re-applying rows older than the stored
+    ones changes nothing. Returns the whole table as stored afterwards.
     """
     cols = schema.fieldNames()
     updates = updates.select(*cols)
-    existing = read_table_at(spark, path, schema)
-    rows = updates if existing is None else \
-        _touched(existing, updates, partition_col).unionByName(updates)
+    existing = _touched(spark, path, schema, updates, partition)
+    rows = updates if existing is None else existing.unionByName(updates)
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_b"))
     merged = best.select(*[F.col(f"_b.{c}").alias(c) for c in cols])
-    return _merge_and_write(spark, path, merged, schema, partition_col)
+    return _merge_and_write(spark, path, merged, schema, partition)
 
 
 def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
-                   keys: Sequence[str], partition_col: str) -> DataFrame:
+                   keys: Sequence[str], partition: Column | None = None) -> DataFrame:
     """New rows replace stored rows with the same key; other rows stay.
 
     ``updates`` must hold at most one row per key.
     """
     cols = schema.fieldNames()
     updates = updates.select(*cols)
-    existing = read_table_at(spark, path, schema)
+    existing = _touched(spark, path, schema, updates, partition)
     if existing is None:
         merged = updates
     else:
-        kept = _touched(existing, updates, partition_col).join(
-            updates.select(*keys), on=list(keys), how="left_anti")
+        kept = existing.join(updates.select(*keys), on=list(keys), how="left_anti")
         merged = kept.unionByName(updates)
-    return _merge_and_write(spark, path, merged, schema, partition_col)
+    return _merge_and_write(spark, path, merged, schema, partition)

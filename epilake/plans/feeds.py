@@ -116,7 +116,7 @@ def state_testing_latest_revision(spark: SparkSession, sf_dir: str) -> DataFrame
     path = output_path(spark, "tables", "state_testing_latest", source_tag(sf_dir))
     return upsert_latest(spark, path, latest, STATE_TESTING, keys=["state", "date"],
                          order=[parse_check_time("datechecked"), F.col("hash")],
-                         partition_col="date")
+                         partition=F.floor(F.col("date") / 100))
 
 
 def abbreviation_names(spark: SparkSession, sf_dir: str) -> DataFrame:
