@@ -16,6 +16,10 @@ concentrated out (sigma^2 = S/m). The recursion is evaluated for many
 and then in a shrinking pattern search; the parameters live in
 ``tanh``-space so the search stays inside |phi|, |theta| < 1.
 
+Many series are fitted together: their differences are stacked as rows of
+a matrix (left-aligned, masked past each series' end), so one pass of the
+time loop advances every series and every candidate of each at once.
+
 This module imports only NumPy and pandas so that it can be shipped to
 Python workers by value.
 """
@@ -30,6 +34,7 @@ COARSE = 41          # coarse grid points per parameter
 STARTS = 3           # best coarse points refined
 TOLERANCE = 1e-8     # final step of the pattern search, in tanh-space
 MIN_POINTS = 4
+CHUNK = 64           # series advanced together by one time loop
 
 
 def innovations(d: np.ndarray, phi: np.ndarray, theta: np.ndarray):
@@ -132,6 +137,123 @@ def fit_values(y: np.ndarray) -> dict:
     return out
 
 
+def innovations_many(d: np.ndarray, live: np.ndarray, last: np.ndarray,
+                     phi: np.ndarray, theta: np.ndarray):
+    """``innovations`` for many series at once.
+
+    ``d`` is (series, time), ``live`` marks the points inside each series,
+    ``last`` is each series' final index; ``phi`` and ``theta`` are
+    (series, candidates). Past its end a series' sums stop growing and its
+    final prediction is held.
+    """
+    th2 = theta * theta
+    r = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
+    p = np.zeros_like(phi)
+    s = np.zeros_like(phi)
+    log_r = np.zeros_like(phi)
+    prod = np.ones_like(phi)
+    p_end = np.zeros_like(phi)
+    for t in range(d.shape[1]):
+        dt = d[:, t:t + 1]
+        on = live[:, t:t + 1]
+        inv = 1.0 / r
+        e = dt - p
+        ie = e * inv
+        s += np.where(on, e * ie, 0.0)
+        prod *= np.where(on, r, 1.0)
+        if t % 64 == 63:
+            log_r += np.log(prod)
+            prod[:] = 1.0
+        p = phi * dt + theta * ie
+        p_end = np.where((last == t)[:, None], p, p_end)
+        r = 1.0 + th2 - th2 * inv
+    log_r += np.log(prod)
+    return s, log_r, p_end
+
+
+def _objective_many(d, live, last, m, u, v):
+    s, log_r, _ = innovations_many(d, live, last, np.tanh(u), np.tanh(v))
+    s = np.maximum(s, np.finfo(float).tiny)
+    return m[:, None] * np.log(s / m[:, None]) + log_r
+
+
+def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
+    """``maximise`` for a list of difference series, advanced together."""
+    n = len(ds)
+    width = max(x.size for x in ds)
+    d = np.zeros((n, width))
+    live = np.zeros((n, width), dtype=bool)
+    for i, x in enumerate(ds):
+        d[i, :x.size] = x
+        live[i, :x.size] = True
+    m = np.array([x.size for x in ds], dtype=float)
+    last = m.astype(int) - 1
+    axis = np.linspace(-LIMIT, LIMIT, COARSE)
+    gu, gv = (a.ravel() for a in np.meshgrid(axis, axis, indexing="ij"))
+    f = _objective_many(d, live, last, m, np.broadcast_to(gu, (n, gu.size)),
+                        np.broadcast_to(gv, (n, gv.size)))
+    spacing = axis[1] - axis[0]
+    starts = [_distinct_starts(f[i], gu, gv, STARTS, 1.5 * spacing) for i in range(n)]
+    k = max(len(x) for x in starts)
+    starts = [x + [x[0]] * (k - len(x)) for x in starts]
+    cu = np.array([gu[x] for x in starts])
+    cv = np.array([gv[x] for x in starts])
+    cf = np.array([f[i, x] for i, x in enumerate(starts)])
+    step = np.full((n, k), spacing / 2.0)
+    offsets = np.array([-1.0, -0.5, 0.0, 0.5, 1.0])
+    du, dv = (a.ravel() for a in np.meshgrid(offsets, offsets, indexing="ij"))
+    g = du.size
+    for _ in range(200):
+        rows = np.flatnonzero((step > TOLERANCE).any(axis=1))
+        if rows.size == 0:
+            break
+        pu = np.clip(cu[rows, :, None] + step[rows, :, None] * du, -LIMIT, LIMIT)
+        pv = np.clip(cv[rows, :, None] + step[rows, :, None] * dv, -LIMIT, LIMIT)
+        pf = _objective_many(d[rows], live[rows], last[rows], m[rows],
+                             pu.reshape(rows.size, k * g), pv.reshape(rows.size, k * g))
+        pf = pf.reshape(rows.size, k, g)
+        best = np.argmin(pf, axis=2)
+        bf = np.take_along_axis(pf, best[:, :, None], axis=2)[:, :, 0]
+        bu = np.take_along_axis(pu, best[:, :, None], axis=2)[:, :, 0]
+        bv = np.take_along_axis(pv, best[:, :, None], axis=2)[:, :, 0]
+        cur = cf[rows]
+        better = (bf < cur - 1e-13 * np.maximum(1.0, np.abs(cur))) & (step[rows] > TOLERANCE)
+        cu[rows] = np.where(better, bu, cu[rows])
+        cv[rows] = np.where(better, bv, cv[rows])
+        cf[rows] = np.where(better, bf, cur)
+        step[rows] = np.where(better, step[rows], step[rows] * 0.25)
+    win = np.argmin(cf, axis=1)
+    return [(float(np.tanh(cu[i, w])), float(np.tanh(cv[i, w]))) for i, w in enumerate(win)]
+
+
+def fit_many(ys: list[np.ndarray]) -> list[dict]:
+    """``fit_values`` for many series, fitting the fittable ones together."""
+    results: list[dict] = []
+    todo: list[tuple[int, np.ndarray, float]] = []
+    for i, y in enumerate(ys):
+        y = np.asarray(y, dtype=float)
+        out = {"n_obs": int(y.size), "phi": None, "theta": None, "sigma2": None,
+               "next_diff": None, "status": "ok"}
+        results.append(out)
+        if y.size < MIN_POINTS:
+            out["status"] = "short"
+            continue
+        d = np.diff(y)
+        if np.all(d == d[0]):
+            out["status"] = "constant"
+            continue
+        scale = float(np.max(np.abs(d)))
+        todo.append((i, d / scale, scale))
+    for lo in range(0, len(todo), CHUNK):
+        part = todo[lo:lo + CHUNK]
+        fits = maximise_many([x[1] for x in part])
+        for (i, ds, scale), (phi, theta) in zip(part, fits):
+            s, _, p = innovations(ds, np.array([phi]), np.array([theta]))
+            results[i].update(phi=phi, theta=theta, sigma2=float(s[0]) / ds.size * scale * scale,
+                              next_diff=float(p[0]) * scale)
+    return results
+
+
 MODEL_COLUMNS = ("n_obs", "phi", "theta", "sigma2", "last_date", "last_value", "next_diff",
                  "status")
 
@@ -148,3 +270,20 @@ def make_fitter(keys: list[str], date_col: str, value_col: str):
         row["last_value"] = int(pdf[value_col].iloc[-1])
         return pd.DataFrame([row], columns=[*keys, *MODEL_COLUMNS])
     return fit_group
+
+
+def make_bucket_fitter(keys: list[str], date_col: str, value_col: str):
+    """A grouped-map function over a bucket of series: one model row per series."""
+    def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([*keys, date_col], kind="stable")
+        groups = list(pdf.groupby(keys, sort=False, dropna=False))
+        fits = fit_many([g[value_col].to_numpy(dtype=float) for _, g in groups])
+        rows = []
+        for (_, g), res in zip(groups, fits):
+            row = {k: g[k].iloc[0] for k in keys}
+            row.update(res)
+            row["last_date"] = g[date_col].iloc[-1]
+            row["last_value"] = int(g[value_col].iloc[-1])
+            rows.append(row)
+        return pd.DataFrame(rows, columns=[*keys, *MODEL_COLUMNS])
+    return fit_bucket

@@ -44,15 +44,18 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
 
 
 def _merge_and_write(spark: SparkSession, path: str, merged: DataFrame, schema: T.StructType,
-                     partition: Column | None) -> DataFrame:
-    checkpoint_dir(spark)
+                     partition: Column | None, reads_target: bool) -> DataFrame:
+    """Write the merged rows; when they were read from the target, cut the lineage first."""
     cols = schema.fieldNames()
+    out = merged.select(*cols) if partition is None else \
+        merged.select(*cols, partition.alias(PART))
+    if reads_target:
+        checkpoint_dir(spark)
+        out = out.checkpoint(eager=True)
     if partition is None:
-        frozen = merged.select(*cols).checkpoint(eager=True)
-        frozen.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(path)
     else:
-        frozen = merged.select(*cols, partition.alias(PART)).checkpoint(eager=True)
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(path))
     return read_table_at(spark, path, schema)
 
@@ -86,7 +89,7 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.
     rows = updates if existing is None else existing.unionByName(updates)
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_b"))
     merged = best.select(*[F.col(f"_b.{c}").alias(c) for c in cols])
-    return _merge_and_write(spark, path, merged, schema, partition)
+    return _merge_and_write(spark, path, merged, schema, partition, existing is not None)
 
 
 def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
@@ -103,4 +106,4 @@ def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T
     else:
         kept = existing.join(updates.select(*keys), on=list(keys), how="left_anti")
         merged = kept.unionByName(updates)
-    return _merge_and_write(spark, path, merged, schema, partition)
+    return _merge_and_write(spark, path, merged, schema, partition, existing is not None)
