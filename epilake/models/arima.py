@@ -1,10 +1,10 @@
 """ARIMA(1,1,1) over many series at once, as Spark jobs.
 
-Fitting is a grouped map over hash buckets of series: the series frame is
-repartitioned by bucket with an explicit count (so adaptive execution does
-not merge the small shuffle into one fitting task), each bucket holds a
-bounded number of series of at most one row per day, and the series of a
-bucket are fitted together, vectorised in NumPy, on one executor core. The fitted
+Fitting runs per partition: the series frame is hash-partitioned by its
+keys with an explicit count (so adaptive execution does not merge the small
+shuffle into one fitting task), each partition holds a bounded number of
+whole series of at most one row per day, and the series of a partition are
+fitted together, vectorised in NumPy, on one executor core. The fitted
 models are a small frame of coefficients; forecasting and scoring are
 native expressions and joins over it.
 """
@@ -53,21 +53,20 @@ def arima_fit(series: DataFrame, keys: Sequence[str], value_col: str = "value",
     schema = T.StructType([series.schema[k] for k in keys] + MODEL_FIELDS)
     rows = series.select(*keys, date_col, value_col)
     n = partitions or bucket_count(rows, keys)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n)).alias("_bucket")
-    rows = rows.select(*keys, date_col, value_col, bucket).repartition(n, "_bucket")
-    fitter = arima_kernel.make_bucket_fitter(keys, date_col, value_col)
-    return rows.groupBy("_bucket").applyInPandas(fitter, schema)
+    fitter = arima_kernel.make_partition_fitter(keys, date_col, value_col)
+    return rows.repartition(n, *keys).mapInPandas(fitter, schema)
 
 
 def bucket_count(series: DataFrame, keys: Sequence[str], per_bucket: int = 256) -> int:
-    """Buckets for fitting: every core busy, and about ``per_bucket`` series at most each.
+    """Fitting partitions: one per core, and about ``per_bucket`` series at most each.
 
-    Series are fitted a bucket at a time (vectorised across the bucket), so
-    the count grows with the number of series and no task's group grows
+    The series of a partition are fitted together (vectorised across them),
+    so the count grows with the number of series and no task's share grows
     without bound.
     """
     n_series = series.select(*keys).distinct().count()
-    return max(fit_partitions(series.sparkSession), -(-n_series // per_bucket))
+    parallel = max(series.sparkSession.sparkContext.defaultParallelism, 1)
+    return max(parallel, -(-n_series // per_bucket))
 
 
 def arima_forecast(models: DataFrame, keys: Sequence[str], steps: int = 30,

@@ -106,6 +106,7 @@ def maximise(d: np.ndarray) -> tuple[float, float]:
             b = best[row]
             if pf[row, b] < cf[j] - 1e-13 * max(1.0, abs(cf[j])):
                 cu[j], cv[j], cf[j] = pu[row, b], pv[row, b], pf[row, b]
+                step[j] = min(step[j] * 2.0, spacing)
             else:
                 step[j] *= 0.25
     win = int(np.argmin(cf))
@@ -137,42 +138,51 @@ def fit_values(y: np.ndarray) -> dict:
     return out
 
 
-def innovations_many(d: np.ndarray, live: np.ndarray, last: np.ndarray,
-                     phi: np.ndarray, theta: np.ndarray):
+def innovations_many(d: np.ndarray, last: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """``innovations`` for many series at once.
 
-    ``d`` is (series, time), ``live`` marks the points inside each series,
-    ``last`` is each series' final index; ``phi`` and ``theta`` are
-    (series, candidates). Past its end a series' sums stop growing and its
-    final prediction is held.
+    ``d`` is (series, time), left-aligned and zero-padded; ``last`` is each
+    series' final index; ``phi`` and ``theta`` are (series, candidates). The
+    sums and the prediction of a series are taken at its own final index.
     """
     th2 = theta * theta
-    r = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
+    one_th2 = 1.0 + th2
+    r = (one_th2 + 2.0 * phi * theta) / (1.0 - phi * phi)
     p = np.zeros_like(phi)
     s = np.zeros_like(phi)
     log_r = np.zeros_like(phi)
     prod = np.ones_like(phi)
-    p_end = np.zeros_like(phi)
+    inv, e, ie, tmp = (np.empty_like(phi) for _ in range(4))
+    out_s, out_log, out_p = np.empty_like(phi), np.empty_like(phi), np.empty_like(phi)
+    ends: dict[int, list[int]] = {}
+    for i, t in enumerate(last):
+        ends.setdefault(int(t), []).append(i)
     for t in range(d.shape[1]):
         dt = d[:, t:t + 1]
-        on = live[:, t:t + 1]
-        inv = 1.0 / r
-        e = dt - p
-        ie = e * inv
-        s += np.where(on, e * ie, 0.0)
-        prod *= np.where(on, r, 1.0)
+        np.divide(1.0, r, out=inv)
+        np.subtract(dt, p, out=e)
+        np.multiply(e, inv, out=ie)
+        np.multiply(e, ie, out=tmp)
+        s += tmp
+        prod *= r
         if t % 64 == 63:
             log_r += np.log(prod)
-            prod[:] = 1.0
-        p = phi * dt + theta * ie
-        p_end = np.where((last == t)[:, None], p, p_end)
-        r = 1.0 + th2 - th2 * inv
-    log_r += np.log(prod)
-    return s, log_r, p_end
-
-
-def _objective_many(d, live, last, m, u, v):
-    s, log_r, _ = innovations_many(d, live, last, np.tanh(u), np.tanh(v))
+            prod.fill(1.0)
+        np.multiply(phi, dt, out=p)
+        np.multiply(theta, ie, out=tmp)
+        p += tmp
+        np.multiply(th2, inv, out=tmp)
+        np.subtract(one_th2, tmp, out=r)
+        rows = ends.get(t)
+        if rows is not None:
+            out_s[rows] = s[rows]
+            out_log[rows] = log_r[rows] + np.log(prod[rows])
+            out_p[rows] = p[rows]
+    return out_s, out_log, out_p
+
+
+def _objective_many(d, last, m, u, v):
+    s, log_r, _ = innovations_many(d, last, np.tanh(u), np.tanh(v))
     s = np.maximum(s, np.finfo(float).tiny)
     return m[:, None] * np.log(s / m[:, None]) + log_r
 
@@ -182,16 +192,14 @@ def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
     n = len(ds)
     width = max(x.size for x in ds)
     d = np.zeros((n, width))
-    live = np.zeros((n, width), dtype=bool)
     for i, x in enumerate(ds):
         d[i, :x.size] = x
-        live[i, :x.size] = True
     m = np.array([x.size for x in ds], dtype=float)
     last = m.astype(int) - 1
     axis = np.linspace(-LIMIT, LIMIT, COARSE)
     gu, gv = (a.ravel() for a in np.meshgrid(axis, axis, indexing="ij"))
-    f = _objective_many(d, live, last, m, np.broadcast_to(gu, (n, gu.size)),
-                        np.broadcast_to(gv, (n, gv.size)))
+    f = _objective_many(d, last, m, np.broadcast_to(gu, (n, gu.size)).copy(),
+                        np.broadcast_to(gv, (n, gv.size)).copy())
     spacing = axis[1] - axis[0]
     starts = [_distinct_starts(f[i], gu, gv, STARTS, 1.5 * spacing) for i in range(n)]
     k = max(len(x) for x in starts)
@@ -209,7 +217,7 @@ def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
             break
         pu = np.clip(cu[rows, :, None] + step[rows, :, None] * du, -LIMIT, LIMIT)
         pv = np.clip(cv[rows, :, None] + step[rows, :, None] * dv, -LIMIT, LIMIT)
-        pf = _objective_many(d[rows], live[rows], last[rows], m[rows],
+        pf = _objective_many(d[rows], last[rows], m[rows],
                              pu.reshape(rows.size, k * g), pv.reshape(rows.size, k * g))
         pf = pf.reshape(rows.size, k, g)
         best = np.argmin(pf, axis=2)
@@ -221,7 +229,7 @@ def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
         cu[rows] = np.where(better, bu, cu[rows])
         cv[rows] = np.where(better, bv, cv[rows])
         cf[rows] = np.where(better, bf, cur)
-        step[rows] = np.where(better, step[rows], step[rows] * 0.25)
+        step[rows] = np.where(better, np.minimum(step[rows] * 2.0, spacing), step[rows] * 0.25)
     win = np.argmin(cf, axis=1)
     return [(float(np.tanh(cu[i, w])), float(np.tanh(cv[i, w]))) for i, w in enumerate(win)]
 
@@ -287,3 +295,14 @@ def make_bucket_fitter(keys: list[str], date_col: str, value_col: str):
             rows.append(row)
         return pd.DataFrame(rows, columns=[*keys, *MODEL_COLUMNS])
     return fit_bucket
+
+
+def make_partition_fitter(keys: list[str], date_col: str, value_col: str):
+    """A map-in-pandas function: a partition of whole series in, their models out."""
+    fit_bucket = make_bucket_fitter(keys, date_col, value_col)
+
+    def fit_partition(batches):
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield fit_bucket(pd.concat(frames, ignore_index=True))
+    return fit_partition
