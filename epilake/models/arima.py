@@ -46,13 +46,18 @@ def arima_fit(series: DataFrame, keys: Sequence[str], value_col: str = "value",
 
     ``series`` holds one row per key and date with a non-NULL value. Status is
     'short' under four points and 'constant' when all differences are equal;
-    the coefficients are NULL unless it is 'ok'.
+    the coefficients are NULL unless it is 'ok'. Unless ``partitions`` is
+    given, the series are checkpointed first, so counting them to size the
+    fitting stage does not recompute the aggregation that produced them.
     """
     keys = list(keys)
     spark = series.sparkSession
     schema = T.StructType([series.schema[k] for k in keys] + MODEL_FIELDS)
     rows = series.select(*keys, date_col, value_col)
-    n = partitions or bucket_count(rows, keys)
+    if partitions is None:
+        rows = freeze(rows)
+        partitions = bucket_count(rows, keys)
+    n = partitions
     fitter = arima_kernel.make_partition_fitter(keys, date_col, value_col)
     return rows.repartition(n, *keys).mapInPandas(fitter, schema)
 
