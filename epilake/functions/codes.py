@@ -58,9 +58,12 @@ def zero_pad(c: Column | str, width: int) -> Column:
 
 
 def in_range(c: Column | str, low: int, high: int) -> Column:
-    """True when an integer code lies in ``low..high`` inclusive; NULL is false."""
-    c = _col(c)
-    return F.coalesce(c.between(low, high), F.lit(False))
+    """True when an integer code lies in ``low..high`` inclusive.
+
+    NULL for a NULL code, which a filter drops; kept as a bare range test so
+    that on a stored numeric column it is pushed into the file scan.
+    """
+    return _col(c).between(low, high)
 
 
 def parse_double(c: Column | str) -> Column:

@@ -53,9 +53,15 @@ def try_parse_iso_date(c: Column | str) -> Column:
 
 
 def parse_report_time(c: Column | str) -> Column:
-    """The place feed's update time in any of its three layouts, else NULL."""
+    """The place feed's update time in any of its three layouts, else NULL.
+
+    Each value is parsed once, with the one layout its separators allow: a
+    value with '/' can only match the first, one with 'T' only the second,
+    any other only the third.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in REPORT_TIME_LAYOUTS])
+    us, iso_t, iso_space = (F.try_to_timestamp(c, F.lit(f)) for f in REPORT_TIME_LAYOUTS)
+    return F.when(c.contains("/"), us).when(c.contains("T"), iso_t).otherwise(iso_space)
 
 
 def parse_check_time(c: Column | str) -> Column:

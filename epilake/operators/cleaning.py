@@ -123,28 +123,38 @@ def _is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, _NUMERIC)
 
 
-def fill_expression(field: T.StructField, value=0) -> Column:
-    """The filled form of one column, or the column itself if it is not fillable.
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fill_sql(field: T.StructField, value=0) -> str:
+    """SQL text of one column's filled form, or of the column itself.
 
     Numbers get ``value`` (NaN too, in floating columns); text gets its
     string form. Other types are left alone.
     """
-    c = q(field.name)
+    c = ident(field.name)
     dtype = field.dataType
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        filled = F.when(c.isNull() | F.isnan(c), F.lit(value)).otherwise(c)
+        expr = f"CASE WHEN {c} IS NULL OR isnan({c}) THEN {value!r} ELSE {c} END"
     elif _is_numeric(dtype):
-        filled = F.coalesce(c, F.lit(value))
+        expr = f"coalesce({c}, {value!r})"
     elif isinstance(dtype, T.StringType):
-        filled = F.coalesce(c, F.lit(str(value)))
+        expr = f"coalesce({c}, {sql_string(str(value))})"
     else:
         return c
-    return filled.cast(dtype).alias(field.name)
+    return f"CAST({expr} AS {dtype.simpleString()}) AS {c}"
 
 
 def fill_null_columns(df: DataFrame, value=0) -> DataFrame:
     """Fill every NULL (and NaN) of numeric and text columns in one projection."""
-    return df.select(*[fill_expression(f, value) for f in df.schema.fields])
+    return df.selectExpr(*[fill_sql(f, value) for f in df.schema.fields])
 
 
 def fill_missing_tables(tables: Mapping[str, DataFrame], value=0) -> dict[str, DataFrame]:
@@ -159,11 +169,9 @@ def strip_quotes(df: DataFrame) -> DataFrame:
     """
     cols = []
     for f in df.schema.fields:
-        c = q(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.replace(c, F.lit('"'), F.lit("")).alias(f.name)
-        cols.append(c)
-    return df.select(*cols)
+        c = ident(f.name)
+        cols.append(f"replace({c}, '\"', '') AS {c}" if isinstance(f.dataType, T.StringType) else c)
+    return df.selectExpr(*cols)
 
 
 # Stray header rows

@@ -50,28 +50,26 @@ def r2(df: DataFrame, actual: str, predicted: str, keys: Sequence[str]) -> DataF
 
 def null_counts(df: DataFrame) -> DataFrame:
     """NULL cells per column, as ``(column_name, null_count)``, in one pass."""
-    aggs = [F.count_if(q(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("null_count"))
-        for i, c in enumerate(df.columns)]))
-    return wide.select(stacked.alias("s")).select("s.column_name", "s.null_count")
+    from epilake.operators.cleaning import ident, sql_string
+    names = df.columns
+    wide = df.selectExpr(*[f"count_if({ident(c)} IS NULL) AS c{i}" for i, c in enumerate(names)])
+    pairs = ", ".join(f"{sql_string(c)}, CAST(c{i} AS BIGINT)" for i, c in enumerate(names))
+    return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, null_count)")
 
 
-def missing_cell(field: T.StructField) -> Column:
-    """True where a cell is missing: NULL, or NaN in a floating column."""
-    c = q(field.name)
+def missing_sql(field: T.StructField) -> str:
+    """SQL text that is true where a cell is missing: NULL, or NaN in a floating column."""
+    from epilake.operators.cleaning import ident
+    c = ident(field.name)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"{c} IS NULL"
 
 
 def has_missing(df: DataFrame) -> DataFrame:
     """One row: whether any cell is missing; false for an empty table."""
-    any_cell = F.lit(False)
-    for f in df.schema.fields:
-        any_cell = any_cell | missing_cell(f)
-    return df.agg(F.coalesce(F.bool_or(any_cell), F.lit(False)).alias("has_missing"))
+    any_cell = " OR ".join(missing_sql(f) for f in df.schema.fields) or "false"
+    return df.selectExpr(f"coalesce(bool_or({any_cell}), false) AS has_missing")
 
 
 def tables_with_missing(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from epilake.operators.cleaning import repair_table, union_all
 from epilake.plans.common import load_ordered, output_path
 from epilake.plans.standardize import write_and_read_back
 from epilake.sources.catalog import list_tables, read_table, register_database
-from epilake.sources.files import with_storage_order
+from epilake.sources.files import export_tables, read_csv, with_storage_order
 
 # Stray leading rows per table, and whether the last of them names the columns.
 LEADING_ROWS = {
@@ -79,10 +79,12 @@ def repair_tables(spark: SparkSession, sf_dir: str, root: str | None = None) ->
     """
     db = register_database(spark, sf_dir)
     root = root or output_path(spark, "repaired_tables")
+    repaired = {name: repair(with_storage_order(read_table(spark, db, name)), name)
+                for name in list_tables(spark, db)}
+    paths = export_tables(repaired, root)
     reports = []
-    for name in list_tables(spark, db):
-        repaired = repair(with_storage_order(read_table(spark, db, name)), name)
-        back = export_repaired(spark, repaired, name, root)
+    for name, df in repaired.items():
+        back = read_csv(spark, paths[name], df.schema)
         reports.append(back.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written",
             F.lit(len(back.columns)).cast("int").alias("columns_written")))

@@ -16,7 +16,7 @@ from epilake.operators import cleaning as C
 from epilake.operators.cleaning import union_all
 from epilake.plans.common import load, output_path
 from epilake.sources.catalog import read_table, register_database
-from epilake.sources.files import read_csv, write_csv
+from epilake.sources.files import read_csv, write_csv, write_csv_folders
 
 
 def clean_county_cases(df: DataFrame) -> DataFrame:
@@ -110,11 +110,14 @@ def standardize_tables(spark: SparkSession, sf_dir: str, single_file: bool = Fal
     """
     db = register_database(spark, sf_dir)
     root = root or output_path(spark, "standardized_tables")
-    reports = []
+    outputs = {}
     for name in [*CLEANERS, *COPIED]:
         df = read_table(spark, db, name)
-        out = CLEANERS[name](df) if name in CLEANERS else df
-        back = write_and_read_back(spark, out, f"{root}/{name}", single_file=single_file)
+        outputs[name] = (CLEANERS[name](df) if name in CLEANERS else df, f"{root}/{name}")
+    write_csv_folders(outputs, single_file=single_file)
+    reports = []
+    for name, (df, path) in outputs.items():
+        back = read_csv(spark, path, df.schema)
         reports.append(back.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written",
             F.lit(len(back.columns)).cast("int").alias("columns_written")))

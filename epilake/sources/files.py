@@ -107,11 +107,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df.select(*cols)
 
 
+def write_csv_folders(outputs: dict[str, tuple[DataFrame, str]], workers: int = 4,
+                      single_file: bool = False) -> None:
+    """Write several CSV folders, submitting the write jobs concurrently.
+
+    Small tables then share the cluster instead of waiting for each other;
+    a large table's job still spreads over every executor. The first
+    failure is raised once the other writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(outputs)))) as pool:
+        futures = [pool.submit(write_csv, df, path, single_file=single_file)
+                   for df, path in outputs.values()]
+    for f in futures:
+        f.result()
+
+
 def export_tables(tables: dict[str, DataFrame], root: str, suffix: str = "_results") -> dict[str, str]:
     """Write one ``<name>_results`` CSV folder per table; returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}{suffix}"
-        write_csv(df, path)
-        paths[name] = path
+    paths = {name: f"{root.rstrip('/')}/{name}{suffix}" for name in tables}
+    write_csv_folders({name: (df, paths[name]) for name, df in tables.items()})
     return paths
