@@ -4,6 +4,7 @@ import pytest
 
 from epilake.plans import capacity as K
 from epilake.plans import feeds as Fd
+from epilake.plans import insights as In
 from epilake.plans import quality as Q
 from epilake.plans import repair as R
 from epilake.plans import standardize as St
@@ -38,6 +39,9 @@ CASES = [
     (St.standardize_us_testing, St.STANDARDIZE_US_TESTING_SQL),
     (St.csv_round_trip_hospital_beds, St.CSV_ROUND_TRIP_HOSPITAL_BEDS_SQL),
     (R.repair_county_cases, R.REPAIR_COUNTY_CASES_SQL),
+    (In.state_positivity_rate, In.STATE_POSITIVITY_RATE_SQL),
+    (In.state_beds_per_100k, In.STATE_BEDS_PER_100K_SQL),
+    (In.county_new_cases_7day, In.COUNTY_NEW_CASES_7DAY_SQL),
 ]
 
 
