@@ -24,6 +24,7 @@ EPOCHS = 100
 BATCH = 32
 LEARNING_RATE = 1e-3
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
+DTYPE = np.float32   # training precision, as in common deep-learning frameworks
 
 
 def n_weights(units: int = UNITS) -> int:
@@ -74,8 +75,8 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, relu_head: bool, keep: bool
     """Predictions for windows ``x`` of shape (batch, steps); optionally the tape."""
     n, steps = x.shape
     h_units = p["wh"].shape[0]
-    h = np.zeros((n, h_units))
-    c = np.zeros((n, h_units))
+    h = np.zeros((n, h_units), dtype=p["wh"].dtype)
+    c = np.zeros((n, h_units), dtype=p["wh"].dtype)
     xz = x[:, :, None] * p["wx"][0][None, None, :] + p["b"][None, None, :]
     tape = []
     for t in range(steps):
@@ -111,21 +112,26 @@ def gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, relu_head:
              "wx": np.zeros_like(p["wx"]), "wh": np.zeros_like(p["wh"]),
              "b": np.zeros_like(p["b"])}
     dh = dout @ p["wd"].T
-    dc = np.zeros((n, h_units))
-    dz = np.empty((n, 4 * h_units))
+    dc = np.zeros((n, h_units), dtype=x.dtype)
+    steps = x.shape[1]
+    dz_all = np.empty((steps, n, 4 * h_units), dtype=x.dtype)
+    h_prev_all = np.empty((steps, n, h_units), dtype=x.dtype)
     wh_t = p["wh"].T
-    for t in range(x.shape[1] - 1, -1, -1):
+    for t in range(steps - 1, -1, -1):
         i, f, g, g_on, o, c_prev, c_on, hc, h_prev = tape[t]
+        dz = dz_all[t]
         dc = dc + dh * o * c_on
         dz[:, :h_units] = dc * g * i * (1.0 - i)
         dz[:, h_units:2 * h_units] = dc * c_prev * f * (1.0 - f)
         dz[:, 2 * h_units:3 * h_units] = dc * i * g_on
         dz[:, 3 * h_units:] = dh * hc * o * (1.0 - o)
         dc = dc * f
-        grads["wx"] += x[:, t][None, :] @ dz
-        grads["wh"] += h_prev.T @ dz
-        grads["b"] += dz.sum(axis=0)
+        h_prev_all[t] = h_prev
         dh = dz @ wh_t
+    flat_dz = dz_all.reshape(steps * n, 4 * h_units)
+    grads["wh"] = h_prev_all.reshape(steps * n, h_units).T @ flat_dz
+    grads["wx"] = x.T.reshape(1, steps * n) @ flat_dz
+    grads["b"] = flat_dz.sum(axis=0)
     return loss, grads
 
 
@@ -133,7 +139,9 @@ def train(x: np.ndarray, y: np.ndarray, relu_head: bool, seed: int, units: int =
           epochs: int = EPOCHS, batch: int = BATCH, lr: float = LEARNING_RATE):
     """Train on windows ``x`` and labels ``y``; returns (weights, final loss, status)."""
     rng = np.random.default_rng(seed)
-    p = init_params(rng, units)
+    p = {k: v.astype(DTYPE) for k, v in init_params(rng, units).items()}
+    x = np.asarray(x, dtype=DTYPE)
+    y = np.asarray(y, dtype=DTYPE)
     m = {k: np.zeros_like(v) for k, v in p.items()}
     v = {k: np.zeros_like(v) for k, v in p.items()}
     step = 0
@@ -146,17 +154,17 @@ def train(x: np.ndarray, y: np.ndarray, relu_head: bool, seed: int, units: int =
             bl, g = gradients(p, x[idx], y[idx], relu_head)
             total += bl * idx.size
             step += 1
-            scale = lr * np.sqrt(1.0 - BETA2 ** step) / (1.0 - BETA1 ** step)
+            scale = float(lr * np.sqrt(1.0 - BETA2 ** step) / (1.0 - BETA1 ** step))
             for k in p:
                 m[k] = BETA1 * m[k] + (1.0 - BETA1) * g[k]
                 v[k] = BETA2 * v[k] + (1.0 - BETA2) * g[k] * g[k]
                 p[k] -= scale * m[k] / (np.sqrt(v[k]) + EPSILON)
         loss = total / x.shape[0]
         if not np.isfinite(loss):
-            return pack(p), loss, "diverged"
+            return pack(p).astype(np.float64), loss, "diverged"
     pred, _ = forward(p, x, relu_head)
     status = "dead_head" if relu_head and np.all(pred == 0.0) else "ok"
-    return pack(p), float(loss), status
+    return pack(p).astype(np.float64), float(loss), status
 
 
 def roll_forward(w: np.ndarray, last: np.ndarray, steps: int, relu_head: bool,

@@ -18,10 +18,17 @@ OUTPUT_DIR_KEY = "spark.epilake.outputDir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "epilake") -> SparkSession:
-    """A session tuned for small local runs: AQE on, UI off, UTC clock."""
+                  app_name: str = "epilake", warehouse_dir: str | None = None) -> SparkSession:
+    """A session tuned for small local runs: AQE on, UI off, UTC clock.
+
+    ``warehouse_dir`` places Spark's catalog folder; without it Spark uses
+    ``spark-warehouse`` in the working directory.
+    """
+    builder = SparkSession.builder
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

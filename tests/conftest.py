@@ -23,7 +23,7 @@ def data_root() -> str:
 def spark():
     from epilake.session import build_session
     work = tempfile.mkdtemp(prefix="epilake-tests-")
-    s = build_session("local[4]", 4, "epilake-tests")
+    s = build_session("local[4]", 4, "epilake-tests", os.path.join(work, "warehouse"))
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
