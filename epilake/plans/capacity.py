@@ -149,9 +149,12 @@ c AS (
          CAST(coalesce(sum(num_icu_beds), 0) AS BIGINT) AS icu_beds
   FROM b WHERE county_fips IS NOT NULL GROUP BY 1)
 SELECT c.county_fips, hospitals, staffed_beds, icu_beds, p.population,
-       CASE WHEN p.population > 0 THEN staffed_beds * 100000.0 / p.population END
+       CASE WHEN p.population > 0
+            THEN CAST(staffed_beds AS DOUBLE) * 100000.0 / CAST(p.population AS DOUBLE) END
          AS staffed_per_100k,
-       CASE WHEN p.population > 0 THEN icu_beds * 100000.0 / p.population END AS icu_per_100k
+       CASE WHEN p.population > 0
+            THEN CAST(icu_beds AS DOUBLE) * 100000.0 / CAST(p.population AS DOUBLE) END
+         AS icu_per_100k
 FROM c LEFT JOIN ({_POP}) p ON c.county_fips = p.county_fips"""
 
 CASES_PER_100K_BY_COUNTY_SQL = f"""
