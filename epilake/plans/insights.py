@@ -1,4 +1,4 @@
-"""Derived indicators: test positivity, state bed capacity per capita, case growth.
+"""Derived indicators: test positivity, bed capacity per capita, case growth, allocations.
 
 Rolling figures are range windows over calendar days within each key, so a
 missing day shortens the window instead of borrowing an older one, and the
@@ -14,7 +14,8 @@ from epilake.functions.codes import STATE_FIPS_RANGE, in_range
 from epilake.functions.dates import parse_compact_date
 from epilake.operators import series as S
 from epilake.plans.common import load
-from epilake.plans.feeds import abbreviation_names, latest_state_checks
+from epilake.plans.feeds import (COMBINED_ALLOCATIONS_SQL, abbreviation_names,
+                                 combined_allocations, latest_state_checks)
 
 
 def _ratio(num, den):
@@ -84,6 +85,21 @@ def county_new_cases_7day(spark: SparkSession, sf_dir: str) -> DataFrame:
                       (total.cast("double") / 7.0).alias("mean_new_cases_7d"))
 
 
+def weekly_allocations_national(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Doses allocated per maker and week over all jurisdictions.
+
+    From the repaired and typed allocation tables, exact repeated rows once
+    and rows without a readable week left out; ``jurisdictions`` counts the
+    reconciled jurisdiction spellings (trimmed, lower case) served that week.
+    """
+    rows = combined_allocations(spark, sf_dir).distinct().filter(F.col("week").isNotNull())
+    key = F.lower(F.regexp_replace("jurisdiction", r"^\s+|\s+$", ""))
+    return rows.groupBy("maker", "week").agg(
+        F.count_distinct(key).alias("jurisdictions"),
+        F.coalesce(F.sum("first_doses"), F.lit(0)).cast("bigint").alias("first_doses"),
+        F.coalesce(F.sum("second_doses"), F.lit(0)).cast("bigint").alias("second_doses"))
+
+
 # Reference SQL (DuckDB)
 
 STATE_POSITIVITY_RATE_SQL = """
@@ -144,3 +160,11 @@ SELECT b.state, c.state_name, hospitals, staffed_beds, c.population,
             THEN CAST(staffed_beds * 100000 AS DOUBLE) / CAST(c.population AS DOUBLE) END
          AS staffed_per_100k
 FROM b LEFT JOIN c ON b.state = c.state"""
+
+WEEKLY_ALLOCATIONS_NATIONAL_SQL = rf"""
+SELECT maker, week,
+       CAST(count(DISTINCT lower(regexp_replace(jurisdiction, '^\s+|\s+$', '', 'g'))) AS BIGINT)
+         AS jurisdictions,
+       CAST(coalesce(sum(first_doses), 0) AS BIGINT) AS first_doses,
+       CAST(coalesce(sum(second_doses), 0) AS BIGINT) AS second_doses
+FROM (SELECT DISTINCT * FROM ({COMBINED_ALLOCATIONS_SQL})) WHERE week IS NOT NULL GROUP BY 1, 2"""

@@ -42,6 +42,7 @@ CASES = [
     (In.state_positivity_rate, In.STATE_POSITIVITY_RATE_SQL),
     (In.state_beds_per_100k, In.STATE_BEDS_PER_100K_SQL),
     (In.county_new_cases_7day, In.COUNTY_NEW_CASES_7DAY_SQL),
+    (In.weekly_allocations_national, In.WEEKLY_ALLOCATIONS_NATIONAL_SQL),
 ]
 
 
