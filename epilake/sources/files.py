@@ -64,7 +64,7 @@ def _string_columns(schema: T.StructType) -> list[str]:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Iterable[str] = (),
               single_file: bool = False, mode: str = "overwrite",
-              max_records_per_file: int | None = 5_000_000) -> None:
+              max_records_per_file: int | None = 1_000_000) -> None:
     """Write a CSV folder with a header row, replacing earlier output.
 
     Output is written in parallel, one file per task, unless ``single_file``
