@@ -66,6 +66,14 @@ def filter_nulls(df: DataFrame, col: str) -> DataFrame:
     return df.filter(q(col).isNull())
 
 
+def preview(df: DataFrame, n: int = 5, order_by: str | list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: by ``order_by`` when given (a bounded top-n), else any ``n``."""
+    if order_by is None:
+        return df.limit(n)
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*[q(c) for c in cols]).limit(n)
+
+
 # Codes
 
 def _code_value(df: DataFrame, source: str) -> Column:

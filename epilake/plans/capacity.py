@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.codes import COUNTY_FIPS_RANGE, in_range, zero_pad
 from epilake.operators import series as S
-from epilake.operators.cleaning import strip_quotes
+from epilake.operators.cleaning import preview, strip_quotes
 from epilake.plans.common import load
 
 
@@ -115,7 +115,7 @@ def counties_without_population(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def preview_county_population(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest ids: a bounded top-n, not a full sort."""
-    return load(spark, sf_dir, "county_population").orderBy("id").limit(n)
+    return preview(load(spark, sf_dir, "county_population"), n, "id")
 
 
 def strip_quotes_hospital_beds(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -217,3 +217,19 @@ def test_tail_and_compare(spark):
     assert pairs == [(1, 40.0, 60.0), (2, 50.0, 70.0)]
     err = sum((a - p) ** 2 for _, a, p in pairs) / 2
     assert err == 400.0 and math.sqrt(err) == 20.0
+
+
+def test_column_helpers_and_preview(spark):
+    df = spark.createDataFrame([(3, "c", None), (1, "a", "x"), (2, "b", None)],
+                               "id int, name string, `odd name` string")
+    assert C.select_columns(df, "odd name", "id").columns == ["odd name", "id"]
+    assert C.rename_columns(df, {"name": "label", "absent": "x"}).columns == [
+        "id", "label", "odd name"]
+    assert C.drop_columns(df, "name", "absent").columns == ["id", "odd name"]
+    assert C.derive_columns(df, {"id": F.col("id") * 10}).columns == ["id", "name", "odd name"]
+    assert [r.id for r in C.filter_nulls(df, "odd name").collect()] == [3, 2]
+    assert sorted(r.id for r in C.filter_range(df, "id", 2, 3).collect()) == [2, 3]
+    digits = spark.createDataFrame([("01001",), ("1001",), ("0100a",)], "c string")
+    assert [r.c for r in C.filter_digits(digits, "c", 5).collect()] == ["01001"]
+    assert [r.id for r in C.preview(df, 2, "id").collect()] == [1, 2]
+    assert C.preview(df, 2).count() == 2
