@@ -37,3 +37,24 @@ def test_stream_equals_batch_and_survives_restart(spark, odd, table, job, sql):
     assert_same(first, sql, odd)
     again = job(spark, src, "*.parquet", max_files=1)
     assert rows_of(again) == rows_of(first)
+
+
+def test_older_checks_arriving_later_never_win(spark, odd):
+    from pyspark.sql import functions as F
+    from epilake.functions.dates import parse_check_time
+    src = os.path.join(tempfile.mkdtemp(prefix="stream-order-"), "files")
+    rows = load(spark, odd, "state_testing").withColumn("_t", parse_check_time("datechecked"))
+    cut = rows.agg(F.percentile_approx("_t", 0.5)).first()[0]
+    # Newest checks land in the first file, older ones in the second.
+    rows.filter(F.col("_t") >= cut).drop("_t").coalesce(1).write.parquet(src + "/a")
+    rows.filter((F.col("_t") < cut) | F.col("_t").isNull()).drop("_t").coalesce(1) \
+        .write.parquet(src + "/b")
+    flat = os.path.join(os.path.dirname(src), "flat")
+    os.makedirs(flat)
+    for i, part in enumerate(("a", "b")):
+        for name in sorted(os.listdir(os.path.join(src, part))):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, part, name), os.path.join(flat, f"{i}-{name}"))
+                os.utime(os.path.join(flat, f"{i}-{name}"), (1_000_000 + i, 1_000_000 + i))
+    out = S.state_testing_latest_stream(spark, flat, "*.parquet", max_files=1)
+    assert_same(out, Fd.STATE_TESTING_LATEST_REVISION_SQL, odd)
