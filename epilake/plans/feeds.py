@@ -87,13 +87,15 @@ def unmatched_country_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # State testing
 
-def latest_state_checks(testing: DataFrame) -> DataFrame:
+def latest_state_checks(testing: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (state, date): the latest check, ties by the greatest hash.
 
     ``date`` and ``state`` are compared as stored; NULL dates are dropped.
-    All columns are returned unchanged.
+    ``columns`` (default: all) are returned unchanged; naming only those a
+    job needs keeps the others out of the shuffle.
     """
-    cols = testing.columns
+    cols = list(columns) if columns else testing.columns
+    cols = [c for c in ("date", "state") if c not in cols] + cols
     order = F.struct(parse_check_time("datechecked"), F.col("hash"))
     best = testing.filter(F.col("date").isNotNull()).groupBy("state", "date").agg(
         F.max_by(F.struct(*cols), order).alias("_b"))
@@ -132,8 +134,8 @@ def abbreviation_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def state_testing_named(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current testing figures per state and day with the state's full name."""
     testing = load(spark, sf_dir, "state_testing")
-    valid = testing.withColumn("_d", parse_compact_date("date")).filter(F.col("_d").isNotNull())
-    latest = latest_state_checks(valid.drop("_d"))
+    valid = testing.filter(parse_compact_date("date").isNotNull())
+    latest = latest_state_checks(valid, ["date", "state", "positive", "totaltestresults", "death"])
     names = abbreviation_names(spark, sf_dir)
     out = latest.join(names, on="state", how="left")
     return out.select("state", "state_name", parse_compact_date("date").alias("date"),
@@ -149,7 +151,8 @@ def testing_reconciliation_by_date(spark: SparkSession, sf_dir: str) -> DataFram
     low, high = STATE_FIPS_RANGE
     st = load(spark, sf_dir, "state_testing")
     st = st.filter(parse_compact_date("date").isNotNull() & in_range(F.col("fips"), low, high))
-    states = latest_state_checks(st).select(parse_compact_date("date").alias("date"), "positive") \
+    states = latest_state_checks(st, ["date", "state", "positive"]) \
+        .select(parse_compact_date("date").alias("date"), "positive") \
         .groupBy("date").agg(F.coalesce(F.sum("positive"), F.lit(0)).cast("bigint")
                              .alias("states_positive"))
     joined = national.join(states, on="date", how="full_outer")

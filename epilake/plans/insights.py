@@ -37,7 +37,8 @@ def state_positivity_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     low, high = STATE_FIPS_RANGE
     st = load(spark, sf_dir, "state_testing")
     st = st.filter(parse_compact_date("date").isNotNull() & in_range(F.col("fips"), low, high))
-    latest = latest_state_checks(st).select(
+    latest = latest_state_checks(st, ["date", "state", "positiveincrease",
+                                      "totaltestresultsincrease"]).select(
         "state", parse_compact_date("date").alias("date"),
         F.col("positiveincrease").alias("new_positive"),
         F.col("totaltestresultsincrease").alias("new_tests"))
