@@ -180,7 +180,7 @@ def compare_to_tail(series: DataFrame, forecast: DataFrame, keys: Sequence[str],
     """Pair forecast step k with observation n - horizon + k of its series.
 
     Gives ``(*keys, step, date, actual, predicted)`` for the last ``horizon``
-    observed days, the comparison the reference forecasting job reports.
+    observed days: the tail comparison used to score forecasts.
     """
     tail = series_tail(series, horizon, keys, date_col)
     tail = tail.select(*keys, (F.lit(horizon + 1) - F.col("recency")).cast("int").alias("step"),

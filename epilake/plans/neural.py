@@ -1,7 +1,7 @@
 """LSTM jobs: per-state training, test scoring, rolling forecasts, national report.
 
-Series are scaled to [0, 1] over their whole length (as the original
-notebook does), cut into 18-day lag windows, and split chronologically at
+Series are scaled to [0, 1] over their whole length (test period included),
+cut into 18-day lag windows, and split chronologically at
 ``floor(0.8 * n)`` windows, ``n`` being the series length. Cases use a ReLU
 output and deaths a linear one; cases roll 15 days ahead and deaths 18.
 """
@@ -73,8 +73,8 @@ def lstm_report(spark: SparkSession, sf_dir: str, units: int = UNITS,
     """The national LSTM job: test error per measure and predicted against actual.
 
     Forecast step k is set beside observation n - h + k of its measure (h
-    being 15 for cases and 18 for deaths), the comparison the original job
-    draws; each row also carries its measure's test MSE and RMSE.
+    being 15 for cases and 18 for deaths), the predicted-against-actual
+    table; each row also carries its measure's test MSE and RMSE.
     """
     keys = ["measure"]
     scaled, windows = scaled_and_windows(national_long(load(spark, sf_dir, "county_cases")), keys)

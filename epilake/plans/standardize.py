@@ -45,9 +45,9 @@ def clean_state_testing(df: DataFrame) -> DataFrame:
 def clean_us_testing(df: DataFrame) -> DataFrame:
     """The reporting-states count read as a state code, ISO text dates, no NULLs.
 
-    The national table has no state code; its ``states`` column is treated
-    as one, as the original cleaning job does, so days with more than 56
-    reporting states are dropped.
+    The national table has no state code; its ``states`` column is read as
+    one on purpose, so that the national table is cleaned by the same rule
+    as the state table, and days with more than 56 reporting states drop.
     """
     coded = C.normalize_state_fips(df, "states")
     return C.fill_null_columns(C.normalize_date(coded, "date"))
