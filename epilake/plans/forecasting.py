@@ -112,8 +112,7 @@ def arima_forecast_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _forecast(country_long(spark, sf_dir), ["country_region"], HORIZON)
 
 
-def arima_report(spark: SparkSession, sf_dir: str, steps: int = HORIZON,
-                 root: str | None = None) -> DataFrame:
+def arima_report(spark: SparkSession, sf_dir: str, steps: int = HORIZON) -> DataFrame:
     """The whole national forecasting job, from the repaired county export.
 
     Reads ``county_cases_results`` (written by the repair job, NULL counts
@@ -123,15 +122,16 @@ def arima_report(spark: SparkSession, sf_dir: str, steps: int = HORIZON,
     observed days. Reruns replace the written folders.
     """
     from epilake.plans.repair import repair_county_cases
-    root = root or output_path(spark, "arima_report")
+    root = output_path(spark, "arima_report")
     repair_county_cases(spark, sf_dir)
     exported = read_csv(spark, output_path(spark, "repaired", "county_cases_results"),
                         COUNTY_CASES)
     long = freeze(national_long(exported))
     models = freeze(arima_fit(long, ["measure"]))
     fc = arima_forecast(models, ["measure"], steps)
-    write_csv(fc, f"{root}/forecast")
-    write_csv(S.history_with_forecast(long, fc, ["measure"]), f"{root}/timeline")
+    write_csv(fc, f"{root}/forecast", mode="overwrite")
+    write_csv(S.history_with_forecast(long, fc, ["measure"]), f"{root}/timeline",
+              mode="overwrite")
     err = tail_error(long, fc, ["measure"], steps)
     return err.join(models.select("measure", "n_obs", "last_date"), on="measure").select(
         "measure", "n_obs", "last_date", "mse", "rmse")

@@ -34,11 +34,10 @@ def repair(df: DataFrame, table: str) -> DataFrame:
     return repair_table(df, drop_first=drop, header_row=header)
 
 
-def export_repaired(spark: SparkSession, repaired: DataFrame, table: str,
-                    root: str | None = None) -> DataFrame:
+def export_repaired(spark: SparkSession, repaired: DataFrame, table: str) -> DataFrame:
     """Write the ``<table>_results`` CSV folder and return what was written."""
-    root = root or output_path(spark, "repaired")
-    return write_and_read_back(spark, repaired, f"{root}/{table}_results")
+    return write_and_read_back(spark, repaired,
+                               f"{output_path(spark, 'repaired')}/{table}_results")
 
 
 def _repair_one(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -71,17 +70,17 @@ def repair_state_abbrev(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _repair_one(spark, sf_dir, "state_abbrev")
 
 
-def repair_tables(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+def repair_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole job over the catalog: list, read, repair and export every table.
 
     Returns ``(table_name, rows_written, columns_written)`` counted from the
     exported folders.
     """
     db = register_database(spark, sf_dir)
-    root = root or output_path(spark, "repaired_tables")
+    root = output_path(spark, "repaired_tables")
     repaired = {name: repair(with_storage_order(read_table(spark, db, name)), name)
                 for name in list_tables(spark, db)}
-    paths = export_tables(repaired, root)
+    paths = export_tables(repaired, root, mode="overwrite")
     reports = []
     for name, df in repaired.items():
         back = read_csv(spark, paths[name], df.schema)

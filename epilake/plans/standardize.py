@@ -66,7 +66,7 @@ COPIED = ("country_codes", "county_population", "state_abbrev")
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str,
                         partition_by: tuple[str, ...] = (), single_file: bool = False) -> DataFrame:
     """Write ``df`` as a CSV folder and return the rows read back with its schema."""
-    write_csv(df, path, partition_by=partition_by, single_file=single_file)
+    write_csv(df, path, partition_by=partition_by, single_file=single_file, mode="overwrite")
     back = read_csv(spark, path, df.schema)
     return back.select(*[C.q(c) for c in df.columns])
 
@@ -101,20 +101,19 @@ def standardize_us_testing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _standardize(spark, sf_dir, "us_testing_daily")
 
 
-def standardize_tables(spark: SparkSession, sf_dir: str, single_file: bool = False,
-                       root: str | None = None) -> DataFrame:
+def standardize_tables(spark: SparkSession, sf_dir: str, single_file: bool = False) -> DataFrame:
     """Run the whole job from the catalog: clean five tables, copy three.
 
     Returns ``(table_name, rows_written, columns_written)`` counted from the
     folders as written.
     """
     db = register_database(spark, sf_dir)
-    root = root or output_path(spark, "standardized_tables")
+    root = output_path(spark, "standardized_tables")
     outputs = {}
     for name in [*CLEANERS, *COPIED]:
         df = read_table(spark, db, name)
         outputs[name] = (CLEANERS[name](df) if name in CLEANERS else df, f"{root}/{name}")
-    write_csv_folders(outputs, single_file=single_file)
+    write_csv_folders(outputs, single_file=single_file, mode="overwrite")
     reports = []
     for name, (df, path) in outputs.items():
         back = read_csv(spark, path, df.schema)
@@ -131,7 +130,7 @@ def write_county_cases_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     cleaned = clean_county_cases(load(spark, sf_dir, "county_cases"))
     path = output_path(spark, "standardized", "county_cases_by_state")
-    write_csv(cleaned, path, partition_by=("state",))
+    write_csv(cleaned, path, partition_by=("state",), mode="overwrite")
     back = read_csv(spark, path, cleaned.schema)
     return back.select(*cleaned.columns)
 

@@ -63,14 +63,16 @@ def _string_columns(schema: T.StructType) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Iterable[str] = (),
-              single_file: bool = False, mode: str = "overwrite",
+              single_file: bool = False, mode: str = "errorifexists",
               max_records_per_file: int | None = 1_000_000) -> None:
-    """Write a CSV folder with a header row, replacing earlier output.
+    """Write a CSV folder with a header row.
 
     Output is written in parallel, one file per task, unless ``single_file``
     is asked for. Spark's committer only makes files visible when the job
-    commits, so a stopped run leaves no partial copy behind; a rerun
-    replaces whatever was there.
+    commits, so a stopped run leaves no partial copy behind. An existing
+    folder is an error unless ``mode`` says otherwise; the jobs pass
+    'overwrite' for the folders they own under the output root, so that a
+    rerun replaces their earlier output.
     """
     if single_file:
         df = df.repartition(1)
@@ -108,7 +110,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_csv_folders(outputs: dict[str, tuple[DataFrame, str]], workers: int = 4,
-                      single_file: bool = False) -> None:
+                      single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write several CSV folders, submitting the write jobs concurrently.
 
     Small tables then share the cluster instead of waiting for each other;
@@ -117,14 +119,15 @@ def write_csv_folders(outputs: dict[str, tuple[DataFrame, str]], workers: int =
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(outputs)))) as pool:
-        futures = [pool.submit(write_csv, df, path, single_file=single_file)
+        futures = [pool.submit(write_csv, df, path, single_file=single_file, mode=mode)
                    for df, path in outputs.values()]
     for f in futures:
         f.result()
 
 
-def export_tables(tables: dict[str, DataFrame], root: str, suffix: str = "_results") -> dict[str, str]:
+def export_tables(tables: dict[str, DataFrame], root: str, suffix: str = "_results",
+                  mode: str = "errorifexists") -> dict[str, str]:
     """Write one ``<name>_results`` CSV folder per table; returns the paths."""
     paths = {name: f"{root.rstrip('/')}/{name}{suffix}" for name in tables}
-    write_csv_folders({name: (df, paths[name]) for name, df in tables.items()})
+    write_csv_folders({name: (df, paths[name]) for name, df in tables.items()}, mode=mode)
     return paths
