@@ -62,8 +62,9 @@ def arima_fit(series: DataFrame, keys: Sequence[str], value_col: str = "value",
     return rows.repartition(n, *keys).mapInPandas(fitter, schema)
 
 
-def bucket_count(series: DataFrame, keys: Sequence[str], per_bucket: int = 256) -> int:
-    """Fitting partitions: one per core, and about ``per_bucket`` series at most each.
+def bucket_count(series: DataFrame, keys: Sequence[str], per_bucket: int = 256,
+                 per_core: int = 1) -> int:
+    """Fitting partitions: ``per_core`` per core, and about ``per_bucket`` series at most each.
 
     The series of a partition are fitted together (vectorised across them),
     so the count grows with the number of series and no task's share grows
@@ -71,7 +72,7 @@ def bucket_count(series: DataFrame, keys: Sequence[str], per_bucket: int = 256)
     """
     n_series = series.select(*keys).distinct().count()
     parallel = max(series.sparkSession.sparkContext.defaultParallelism, 1)
-    return max(parallel, -(-n_series // per_bucket))
+    return max(per_core * parallel, -(-n_series // per_bucket))
 
 
 def arima_forecast(models: DataFrame, keys: Sequence[str], steps: int = 30,

@@ -1,9 +1,11 @@
 """LSTM training, scoring and rolling forecasts over many series, as Spark jobs.
 
 Inputs are the scaled lag windows of ``operators.series`` (one row per
-series and position, with a 'train' or 'test' mark). Training is a grouped
-map: windows are hash-partitioned by series key with an explicit partition
-count, and each series trains on one executor core. The fitted weights form
+series and position, with a 'train' or 'test' mark). Training runs per
+partition: windows are hash-partitioned by series key with an explicit
+partition count that grows with the number of series, and the series of a
+partition train together on one executor core, each with its own seed,
+batches and optimiser state. The fitted weights form
 a model frame with one row per series; scoring and forecasting co-group
 that frame with the windows or the series tail by key, so weights never
 pass through the driver.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake.models import lstm_kernel
-from epilake.models.arima import fit_partitions
+from epilake.models.arima import bucket_count
 from epilake.operators.metrics import rmse_column
 
 cloudpickle.register_pickle_by_value(lstm_kernel)
@@ -51,9 +53,9 @@ def lstm_fit(windows: DataFrame, keys: Sequence[str], head: Column | str = "relu
         T.StructField("head", T.StringType()), T.StructField("n_train", T.IntegerType()),
         T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("loss", T.DoubleType()), T.StructField("status", T.StringType())])
-    n = partitions or fit_partitions(windows.sparkSession)
-    trainer = lstm_kernel.make_trainer(keys, "_head", seed, units, epochs)
-    return rows.repartition(n, *keys).groupBy(*keys).applyInPandas(trainer, schema)
+    n = partitions or bucket_count(rows, keys, per_bucket=16, per_core=2)
+    trainer = lstm_kernel.make_partition_trainer(keys, "_head", seed, units, epochs)
+    return rows.repartition(n, *keys).mapInPandas(trainer, schema)
 
 
 def lstm_evaluate(models: DataFrame, windows: DataFrame, keys: Sequence[str],

@@ -179,6 +179,181 @@ def roll_forward(w: np.ndarray, last: np.ndarray, steps: int, relu_head: bool,
     return out
 
 
+# Many series at once: parameters stacked along a leading series axis
+
+def _forward_many(p, x, relu, keep=False):
+    """``forward`` for a stack of series: ``x`` is (series, batch, steps)."""
+    n_series, n, steps = x.shape
+    hu = p["wh"].shape[1]
+    h = np.zeros((n_series, n, hu), dtype=x.dtype)
+    c = np.zeros_like(h)
+    xz = x[..., None] * p["wx"][:, None, :, :] + p["b"][:, None, None, :]
+    tape = []
+    for t in range(steps):
+        z = xz[:, :, t, :] + h @ p["wh"]
+        i = _sigmoid(z[..., :hu])
+        f = _sigmoid(z[..., hu:2 * hu])
+        zg = z[..., 2 * hu:3 * hu]
+        g = np.maximum(zg, 0.0)
+        o = _sigmoid(z[..., 3 * hu:])
+        c_prev = c
+        c = f * c_prev + i * g
+        hc = np.maximum(c, 0.0)
+        h_prev = h
+        h = o * hc
+        if keep:
+            tape.append((i, f, g, zg > 0, o, c_prev, c > 0, hc, h_prev))
+    out = h @ p["wd"] + p["bd"][:, None, :]
+    pred = np.where(relu[:, None, None], np.maximum(out, 0.0), out)
+    return pred[..., 0], (tape, h, out)
+
+
+def _gradients_many(p, x, y, weight, n_real, relu):
+    """Per-series batch MSE and gradients; ``weight`` masks padded samples."""
+    pred, (tape, h_last, out) = _forward_many(p, x, relu, keep=True)
+    n_series, n, steps = x.shape
+    hu = p["wh"].shape[1]
+    err = (pred - y) * weight
+    loss = (err * err).sum(axis=1) / n_real
+    dout = (2.0 / n_real)[:, None, None].astype(x.dtype) * err[..., None]
+    dout = np.where(relu[:, None, None], dout * (out > 0), dout)
+    grads = {"wd": np.swapaxes(h_last, 1, 2) @ dout, "bd": dout.sum(axis=1)}
+    dh = dout @ np.swapaxes(p["wd"], 1, 2)
+    dc = np.zeros((n_series, n, hu), dtype=x.dtype)
+    dz_all = np.empty((steps, n_series, n, 4 * hu), dtype=x.dtype)
+    h_prev_all = np.empty((steps, n_series, n, hu), dtype=x.dtype)
+    wh_t = np.swapaxes(p["wh"], 1, 2)
+    for t in range(steps - 1, -1, -1):
+        i, f, g, g_on, o, c_prev, c_on, hc, h_prev = tape[t]
+        dz = dz_all[t]
+        dc = dc + dh * o * c_on
+        dz[..., :hu] = dc * g * i * (1.0 - i)
+        dz[..., hu:2 * hu] = dc * c_prev * f * (1.0 - f)
+        dz[..., 2 * hu:3 * hu] = dc * i * g_on
+        dz[..., 3 * hu:] = dh * hc * o * (1.0 - o)
+        dc = dc * f
+        h_prev_all[t] = h_prev
+        dh = dz @ wh_t
+    flat_dz = np.swapaxes(dz_all, 0, 1).reshape(n_series, steps * n, 4 * hu)
+    flat_h = np.swapaxes(h_prev_all, 0, 1).reshape(n_series, steps * n, hu)
+    grads["wh"] = np.swapaxes(flat_h, 1, 2) @ flat_dz
+    grads["wx"] = np.swapaxes(x, 1, 2).reshape(n_series, 1, steps * n) @ flat_dz
+    grads["b"] = flat_dz.sum(axis=1)
+    return loss, grads
+
+
+def train_many(xs, ys, relus, seeds, units: int = UNITS, epochs: int = EPOCHS,
+               batch: int = BATCH, lr: float = LEARNING_RATE):
+    """``train`` for several series at once, each with its own seed, batches and Adam state.
+
+    Every series sees exactly the batches and updates it would see alone;
+    they only share the array operations. Returns a list of
+    (weights, final loss, status).
+    """
+    n_series = len(xs)
+    rngs = [np.random.default_rng(s) for s in seeds]
+    inits = [init_params(r, units) for r in rngs]
+    p = {k: np.stack([q[k] for q in inits]).astype(DTYPE) for k in inits[0]}
+    relu = np.asarray(relus, dtype=bool)
+    sizes = np.array([x.shape[0] for x in xs])
+    steps_in = xs[0].shape[1]
+    big_x = np.zeros((n_series, sizes.max(), steps_in), dtype=DTYPE)
+    big_y = np.zeros((n_series, sizes.max()), dtype=DTYPE)
+    for i, (x, y) in enumerate(zip(xs, ys)):
+        big_x[i, :x.shape[0]] = x
+        big_y[i, :x.shape[0]] = y
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(w) for k, w in p.items()}
+    counts = np.zeros(n_series)
+    live = np.ones(n_series, dtype=bool)
+    loss = np.full(n_series, np.nan)
+    status = ["ok"] * n_series
+    frozen: dict[int, np.ndarray] = {}
+    n_batches = -(-sizes // batch)
+    for _ in range(epochs):
+        orders = [r.permutation(k) for r, k in zip(rngs, sizes)]
+        total = np.zeros(n_series)
+        for k in range(int(n_batches.max())):
+            xb = np.zeros((n_series, batch, steps_in), dtype=DTYPE)
+            yb = np.zeros((n_series, batch), dtype=DTYPE)
+            wb = np.zeros((n_series, batch), dtype=DTYPE)
+            n_real = np.ones(n_series, dtype=DTYPE)
+            active = np.zeros(n_series, dtype=bool)
+            for i in range(n_series):
+                if live[i] and k < n_batches[i]:
+                    idx = orders[i][k * batch:(k + 1) * batch]
+                    xb[i, :idx.size] = big_x[i, idx]
+                    yb[i, :idx.size] = big_y[i, idx]
+                    wb[i, :idx.size] = 1.0
+                    n_real[i] = idx.size
+                    active[i] = True
+            bl, g = _gradients_many(p, xb, yb, wb, n_real, relu)
+            total += np.where(active, bl * n_real, 0.0)
+            counts += active
+            safe = np.maximum(counts, 1)
+            scale = (lr * np.sqrt(1.0 - BETA2 ** safe) / (1.0 - BETA1 ** safe)).astype(DTYPE)
+            for key in p:
+                shape = (n_series,) + (1,) * (p[key].ndim - 1)
+                a = active.reshape(shape)
+                m[key] = np.where(a, BETA1 * m[key] + (1.0 - BETA1) * g[key], m[key])
+                v[key] = np.where(a, BETA2 * v[key] + (1.0 - BETA2) * g[key] * g[key], v[key])
+                step = scale.reshape(shape) * m[key] / (np.sqrt(v[key]) + EPSILON)
+                p[key] = np.where(a, p[key] - step, p[key])
+        epoch_loss = total / sizes
+        for i in range(n_series):
+            if live[i]:
+                loss[i] = epoch_loss[i]
+                if not np.isfinite(epoch_loss[i]):
+                    live[i] = False
+                    status[i] = "diverged"
+                    frozen[i] = pack({key: p[key][i] for key in p}).astype(np.float64)
+    out = []
+    for i in range(n_series):
+        if i in frozen:
+            out.append((frozen[i], float(loss[i]), status[i]))
+            continue
+        q = {key: p[key][i] for key in p}
+        pred, _ = forward(q, np.asarray(xs[i], dtype=DTYPE), bool(relu[i]))
+        st = "dead_head" if relu[i] and np.all(pred == 0.0) else "ok"
+        out.append((pack(q).astype(np.float64), float(loss[i]), st))
+    return out
+
+
+def make_partition_trainer(keys: list[str], head_col: str, seed: int, units: int,
+                           epochs: int, chunk: int = 32):
+    """A map-in-pandas function: a partition of whole series in, one model row each out.
+
+    The series of a partition are trained together, ``chunk`` at a time.
+    """
+    def fit_partition(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values([*keys, "position"],
+                                                              kind="stable")
+        rows, todo = [], []
+        for _, g in pdf.groupby(keys, sort=False, dropna=False):
+            row = {k: g[k].iloc[0] for k in keys}
+            relu = str(g[head_col].iloc[0]) == "relu"
+            tr = g[g["split"] == "train"]
+            row.update(head="relu" if relu else "linear", n_train=int(len(tr)),
+                       weights=None, loss=None, status="no_training_windows")
+            rows.append(row)
+            if len(tr):
+                x = np.stack(tr["features"].to_numpy()).astype(float)
+                y = tr["label"].to_numpy(dtype=float)
+                key = "|".join(str(row[k]) for k in keys)
+                todo.append((row, x, y, relu, key_seed(seed, key)))
+        for lo in range(0, len(todo), chunk):
+            part = todo[lo:lo + chunk]
+            fits = train_many([t[1] for t in part], [t[2] for t in part], [t[3] for t in part],
+                              [t[4] for t in part], units, epochs)
+            for (row, *_), (w, loss, status) in zip(part, fits):
+                row.update(weights=w.tolist(), loss=loss, status=status)
+        yield pd.DataFrame(rows, columns=[*keys, "head", "n_train", "weights", "loss", "status"])
+    return fit_partition
+
+
 # Grouped-map functions
 
 def make_trainer(keys: list[str], head_col: str, seed: int, units: int, epochs: int):

@@ -101,3 +101,22 @@ def test_report_runs_on_the_national_series(spark, sf0001):
     out = N.lstm_report(spark, sf0001, units=4, epochs=1).collect()
     assert {r.measure for r in out} == {"cases", "deaths"}
     assert len(out) == 15 + 18
+
+
+def test_training_together_equals_training_alone():
+    rng = np.random.default_rng(3)
+    xs, ys, relus, seeds = [], [], [], []
+    for i in range(4):
+        n = int(rng.integers(60, 120))
+        s = np.cumsum(rng.poisson(4, n)).astype(float)
+        s = (s - s.min()) / (s.max() - s.min())
+        xs.append(np.stack([s[j - 18:j] for j in range(18, n)]))
+        ys.append(s[18:])
+        relus.append(i % 2 == 0)
+        seeds.append(50 + i)
+    alone = [L.train(x, y, r, sd, units=6, epochs=3) for x, y, r, sd in zip(xs, ys, relus, seeds)]
+    together = L.train_many(xs, ys, relus, seeds, units=6, epochs=3)
+    for (w1, l1, s1), (w2, l2, s2) in zip(alone, together):
+        assert s1 == s2
+        assert np.allclose(w1, w2, atol=1e-6)
+        assert l1 == pytest.approx(l2, rel=1e-5)
