@@ -14,7 +14,8 @@ from epilake.functions.codes import STATE_FIPS_RANGE, in_range
 from epilake.functions.dates import parse_compact_date
 from epilake.operators import series as S
 from epilake.plans.common import load
-from epilake.plans.feeds import (COMBINED_ALLOCATIONS_SQL, abbreviation_names,
+from epilake.plans.feeds import (COMBINED_ALLOCATIONS_SQL, COUNTRY_DAILY_TOTALS_SQL,
+                                 abbreviation_names,
                                  combined_allocations, latest_state_checks)
 
 
@@ -101,6 +102,43 @@ def weekly_allocations_national(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(F.sum("second_doses"), F.lit(0)).cast("bigint").alias("second_doses"))
 
 
+def country_daily_totals_coded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-country daily totals of the place feed with the country's ISO codes.
+
+    Country names are matched exactly; names the code table lacks (listed by
+    the unmatched-names check) are left out. Codes are taken once per name.
+    """
+    from epilake.plans.feeds import country_daily_totals
+    codes = load(spark, sf_dir, "country_codes").groupBy(F.col("country").alias("country_region")) \
+        .agg(F.min("alpha_2_code").alias("alpha_2_code"),
+             F.min("alpha_3_code").alias("alpha_3_code"))
+    totals = country_daily_totals(spark, sf_dir)
+    return totals.join(codes, on="country_region").select(
+        "country_region", "alpha_2_code", "alpha_3_code", "report_date", "places", "confirmed",
+        "deaths")
+
+
+def state_cases_and_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's daily case totals beside its latest testing figures for that day.
+
+    Case totals sum the county rows per full state name and day; the testing
+    feed is keyed by two-letter code, so names are mapped to codes through
+    the repaired abbreviation table. One row per state name and day present
+    in the case series; testing columns are NULL where the feed has no check.
+    """
+    cases = S.state_series(load(spark, sf_dir, "county_cases")).withColumnRenamed(
+        "state", "state_name")
+    names = abbreviation_names(spark, sf_dir).groupBy("state_name").agg(
+        F.min("state").alias("state"))
+    st = load(spark, sf_dir, "state_testing").filter(parse_compact_date("date").isNotNull())
+    tests = latest_state_checks(st, ["date", "state", "positive", "totaltestresults"]).select(
+        "state", parse_compact_date("date").alias("date"), "positive", "totaltestresults")
+    coded = cases.join(names, on="state_name", how="left")
+    out = coded.join(tests, on=["state", "date"], how="left")
+    return out.select("state_name", "state", "date", "cases", "deaths", "positive",
+                      "totaltestresults")
+
+
 # Reference SQL (DuckDB)
 
 STATE_POSITIVITY_RATE_SQL = """
@@ -169,3 +207,39 @@ SELECT maker, week,
        CAST(coalesce(sum(first_doses), 0) AS BIGINT) AS first_doses,
        CAST(coalesce(sum(second_doses), 0) AS BIGINT) AS second_doses
 FROM (SELECT DISTINCT * FROM ({COMBINED_ALLOCATIONS_SQL})) WHERE week IS NOT NULL GROUP BY 1, 2"""
+
+COUNTRY_DAILY_TOTALS_CODED_SQL = f"""
+SELECT t.country_region, c.alpha_2_code, c.alpha_3_code, t.report_date, t.places, t.confirmed,
+       t.deaths
+FROM ({COUNTRY_DAILY_TOTALS_SQL}) t
+JOIN (SELECT country AS country_region, min(alpha_2_code) AS alpha_2_code,
+             min(alpha_3_code) AS alpha_3_code
+      FROM country_codes GROUP BY 1) c ON t.country_region = c.country_region"""
+
+STATE_CASES_AND_TESTS_SQL = """
+WITH s AS (
+  SELECT state AS state_name, CAST(date AS DATE) AS date,
+         CAST(coalesce(sum(cases), 0) AS BIGINT) AS cases,
+         CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths
+  FROM county_cases WHERE date IS NOT NULL GROUP BY 1, 2),
+a AS (
+  SELECT state_name, min(state) AS state FROM (
+    SELECT replace(coalesce(col1, '0'), '"', '') AS state,
+           min(replace(coalesce(col0, '0'), '"', '')) AS state_name
+    FROM (SELECT *, row_number() OVER (ORDER BY filename, file_row_number) AS pos
+          FROM read_parquet(getvariable('state_abbrev_path'), filename = true,
+                            file_row_number = true))
+    WHERE pos > 2 GROUP BY 1) GROUP BY 1),
+t AS (
+  SELECT state, CAST(strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS date,
+         positive, totaltestresults
+  FROM (SELECT *, row_number() OVER (PARTITION BY state, date
+                                     ORDER BY TRY_CAST(datechecked AS TIMESTAMPTZ) DESC NULLS LAST,
+                                              hash DESC NULLS LAST) AS rn
+        FROM state_testing
+        WHERE regexp_full_match(CAST(date AS VARCHAR), '[0-9]{8}')
+          AND try_strptime(CAST(date AS VARCHAR), '%Y%m%d') IS NOT NULL)
+  WHERE rn = 1)
+SELECT s.state_name, a.state, s.date, s.cases, s.deaths, t.positive, t.totaltestresults
+FROM s LEFT JOIN a ON s.state_name = a.state_name
+LEFT JOIN t ON a.state = t.state AND s.date = t.date"""

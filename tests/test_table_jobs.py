@@ -43,6 +43,8 @@ CASES = [
     (In.state_beds_per_100k, In.STATE_BEDS_PER_100K_SQL),
     (In.county_new_cases_7day, In.COUNTY_NEW_CASES_7DAY_SQL),
     (In.weekly_allocations_national, In.WEEKLY_ALLOCATIONS_NATIONAL_SQL),
+    (In.country_daily_totals_coded, In.COUNTRY_DAILY_TOTALS_CODED_SQL),
+    (In.state_cases_and_tests, In.STATE_CASES_AND_TESTS_SQL),
 ]
 
 
