@@ -233,3 +233,50 @@ def test_column_helpers_and_preview(spark):
     assert [r.c for r in C.filter_digits(digits, "c", 5).collect()] == ["01001"]
     assert [r.id for r in C.preview(df, 2, "id").collect()] == [1, 2]
     assert C.preview(df, 2).count() == 2
+
+
+_count_text = st.one_of(st.none(), st.just(""), st.integers(0, 30).map(str), st.just("n/a"))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["P1", "P2"]),
+                          st.sampled_from(["02/11/2020 04:32", "02/11/2020 09:10",
+                                           "2020-02-11 09:10:00", "2020-02-12T01:00:00",
+                                           "header"]),
+                          _count_text, _count_text), min_size=1, max_size=25),
+       st.randoms(use_true_random=False))
+def test_latest_report_per_place_day_matches_a_plain_model(spark, rows, rnd):
+    from epilake.plans.feeds import latest_place_reports, typed_place_reports
+    shuffled = rows + rows[: len(rows) // 3]  # repeated rows must count once
+    rnd.shuffle(shuffled)
+    data = [(None, None, "C", t, None, None, c, None, k, None, d, None)
+            for k, t, c, d in shuffled]
+    schema = ("admin2 string, province_state string, country_region string, last_update string, "
+              "latitude string, longitude string, confirmed string, active string, "
+              "combined_key string, recovered string, deaths string, fips string")
+    got = {(r.combined_key, r.report_date): (r.last_update, r.confirmed, r.deaths) for r in
+           latest_place_reports(typed_place_reports(spark.createDataFrame(data, schema)))
+           .collect()}
+
+    def stamp(t):
+        for fmt in ("%m/%d/%Y %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"):
+            try:
+                return dt.datetime.strptime(t, fmt)
+            except ValueError:
+                pass
+        return None
+
+    def count(c):
+        return int(c) if c is not None and c.strip().isdigit() else None
+
+    best = {}
+    for k, t, c, d in rows:
+        ts = stamp(t)
+        if ts is None:
+            continue
+        cand = (ts, count(c), count(d))
+        rank = tuple((v is not None, v if v is not None else 0) for v in cand)
+        key = (k, ts.date())
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, cand)
+    assert got == {k: v[1] for k, v in best.items()}
