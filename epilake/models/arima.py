@@ -34,11 +34,6 @@ MODEL_FIELDS = [
 ]
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for a fitting stage: enough to keep every core busy."""
-    return max(2 * spark.sparkContext.defaultParallelism, 8)
-
-
 def arima_fit(series: DataFrame, keys: Sequence[str], value_col: str = "value",
               date_col: str = "date", partitions: int | None = None) -> DataFrame:
     """One model row per series: ``(*keys, n_obs, phi, theta, sigma2, last_date,

@@ -1,4 +1,4 @@
-"""Per-series ARIMA(1,1,1) fitting in NumPy, run inside Spark's grouped map.
+"""ARIMA(1,1,1) fitting in NumPy for many series at once, run inside Spark tasks.
 
 The model of the differences ``d[t] = y[t] - y[t-1]`` is the zero-mean
 ARMA(1,1) process ``d[t] = phi*d[t-1] + e[t] + theta*e[t-1]``. Its exact
@@ -266,20 +266,6 @@ MODEL_COLUMNS = ("n_obs", "phi", "theta", "sigma2", "last_date", "last_value", "
                  "status")
 
 
-def make_fitter(keys: list[str], date_col: str, value_col: str):
-    """A grouped-map function: one series' rows in, its one-row model out."""
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(date_col, kind="stable")
-        y = pdf[value_col].to_numpy(dtype=float)
-        res = fit_values(y)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(res)
-        row["last_date"] = pdf[date_col].iloc[-1]
-        row["last_value"] = int(pdf[value_col].iloc[-1])
-        return pd.DataFrame([row], columns=[*keys, *MODEL_COLUMNS])
-    return fit_group
-
-
 def make_bucket_fitter(keys: list[str], date_col: str, value_col: str):
     """A grouped-map function over a bucket of series: one model row per series."""
     def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:

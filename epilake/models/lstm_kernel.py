@@ -1,4 +1,4 @@
-"""A one-layer LSTM regressor in NumPy, trained per series inside a grouped map.
+"""A one-layer LSTM regressor in NumPy, trained for many series inside Spark tasks.
 
 The network reads a window of 18 scaled values and predicts the next one:
 an LSTM of ``units`` cells with sigmoid gates and ReLU in place of tanh on
@@ -356,26 +356,6 @@ def make_partition_trainer(keys: list[str], head_col: str, seed: int, units: int
 
 # Grouped-map functions
 
-def make_trainer(keys: list[str], head_col: str, seed: int, units: int, epochs: int):
-    """Per series: train on its 'train' windows and return one model row."""
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="stable")
-        row = {k: pdf[k].iloc[0] for k in keys}
-        relu = str(pdf[head_col].iloc[0]) == "relu"
-        tr = pdf[pdf["split"] == "train"]
-        row.update(head="relu" if relu else "linear", n_train=int(len(tr)))
-        if len(tr) == 0:
-            row.update(weights=None, loss=None, status="no_training_windows")
-        else:
-            x = np.stack(tr["features"].to_numpy()).astype(float)
-            y = tr["label"].to_numpy(dtype=float)
-            key = "|".join(str(row[k]) for k in keys)
-            w, loss, status = train(x, y, relu, key_seed(seed, key), units, epochs)
-            row.update(weights=w.tolist(), loss=loss, status=status)
-        return pd.DataFrame([row])
-    return fit_group
-
-
 def make_evaluator(keys: list[str], units: int):
     """Per series: one-step predictions on its 'test' windows, MSE in scaled units."""
     def eval_group(models: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
