@@ -1,8 +1,8 @@
 """Keyed upserts into partitioned Parquet tables.
 
-A table keyed by, say, (state, date) is stored partitioned by one key
-column. An upsert reads only the partitions its new rows touch (a semi join
-on the partition column, which Spark prunes at the scan), merges them with
+A table keyed by, say, (state, date) is stored partitioned by an expression
+of its keys (such as the month). An upsert lists the few partitions its new
+rows touch and reads only those (a pruned scan), merges them with
 the new rows, cuts the lineage with a reliable checkpoint, and overwrites
 just those partitions (dynamic partition overwrite). Work is proportional
 to the partitions touched, not to the table, and rerunning an upsert with
@@ -60,17 +60,32 @@ def _merge_and_write(spark: SparkSession, path: str, merged: DataFrame, schema:
     return read_table_at(spark, path, schema)
 
 
-def _touched(spark: SparkSession, path: str, schema: T.StructType, updates: DataFrame,
-             partition: Column | None) -> DataFrame | None:
-    """Stored rows that share a partition with the updates (all rows if unpartitioned)."""
+def partition_values(rows: DataFrame, partition: Column) -> list:
+    """The distinct storage partitions of ``rows`` (months, say: a calendar-bounded list)."""
+    return [r[0] for r in rows.select(partition.alias(PART)).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType,
+                    values: list) -> DataFrame | None:
+    """The stored rows of the given partitions only: a pruned scan, or None if absent."""
     stored = _stored(spark, path, schema)
     if stored is None:
         return None
-    cols = schema.fieldNames()
+    return stored.filter(F.col(PART).isin(values)).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def _touched(spark: SparkSession, path: str, schema: T.StructType, updates: DataFrame,
+             partition: Column | None) -> DataFrame | None:
+    """Stored rows that share a partition with the updates (all rows if unpartitioned).
+
+    The updates' partitions are listed first, so the scan of the stored table
+    is pruned to them instead of relying on a join to skip files.
+    """
     if partition is None:
-        return stored.select(*cols)
-    parts = updates.select(partition.alias(PART)).distinct()
-    return stored.join(parts, on=PART, how="left_semi").select(*cols)
+        stored = _stored(spark, path, schema)
+        return None if stored is None else stored.select(*schema.fieldNames())
+    return read_partitions(spark, path, schema, partition_values(updates, partition))
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,

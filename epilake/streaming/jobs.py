@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake.functions.dates import parse_check_time, parse_iso_date
-from epilake.operators.upsert import read_table_at, upsert_latest, upsert_replace
+from epilake.operators.upsert import (partition_values, read_partitions, read_table_at,
+                                     upsert_latest, upsert_replace)
 from epilake.plans.common import output_path, source_tag
 from epilake.plans.feeds import (COUNT_COLUMNS, country_totals, latest_place_reports,
                                  latest_state_checks, typed_place_reports)
@@ -159,9 +160,12 @@ def country_daily_totals_stream(spark: SparkSession, source: str, glob: str | No
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        latest = _merge_places(session, places, batch)
-        days = latest_place_reports(typed_place_reports(batch)).select("report_date").distinct()
-        touched = latest.join(days, on="report_date", how="left_semi")
+        _merge_places(session, places, batch)
+        days = typed_place_reports(batch).select(F.to_date("last_update").alias("report_date")) \
+            .distinct()
+        months = partition_values(days, _month("report_date"))
+        stored = read_partitions(session, places, LATEST_PLACE_SCHEMA, months)
+        touched = stored.join(days, on="report_date", how="left_semi")
         upsert_replace(session, paths.table, country_totals(touched), COUNTRY_SCHEMA,
                        ["country_region", "report_date"], _month("report_date"))
 
