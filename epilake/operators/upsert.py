@@ -82,10 +82,14 @@ def _touched(spark: SparkSession, path: str, schema: T.StructType, updates: Data
     The updates' partitions are listed first, so the scan of the stored table
     is pruned to them instead of relying on a join to skip files.
     """
+    stored = _stored(spark, path, schema)
+    if stored is None:
+        return None
     if partition is None:
-        stored = _stored(spark, path, schema)
-        return None if stored is None else stored.select(*schema.fieldNames())
-    return read_partitions(spark, path, schema, partition_values(updates, partition))
+        return stored.select(*schema.fieldNames())
+    values = partition_values(updates, partition)
+    return stored.filter(F.col(PART).isin(values)).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
