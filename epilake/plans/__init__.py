@@ -1,0 +1 @@
+"""The jobs: each takes a session and a folder of tables and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the cleaning, totals and latest-revision jobs."""
