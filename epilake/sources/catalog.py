@@ -19,12 +19,21 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_REGISTERED: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
+
+
 def register_database(spark: SparkSession, sf_dir: str, database: str = DEFAULT_DATABASE,
                       tables: tuple[str, ...] = TABLE_NAMES) -> str:
     """Register the tables stored under ``sf_dir`` as external tables of ``database``.
 
-    Re-registering replaces only catalog entries; no file is touched.
+    Re-registering replaces only catalog entries; no file is touched. A
+    session that already holds this folder's tables under ``database`` keeps
+    them as they are.
     """
+    key = (spark.sparkContext.applicationId, database)
+    if _REGISTERED.get(key) == (sf_dir, tuple(tables)) and all(
+            spark.catalog.tableExists(f"{database}.{name}") for name in tables):
+        return database
     location = f"{checkpoint_dir(spark).rstrip('/')}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
     for name in tables:
@@ -32,6 +41,7 @@ def register_database(spark: SparkSession, sf_dir: str, database: str = DEFAULT_
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.catalog.createTable(f"{database}.{name}", path=table_path(sf_dir, name),
                                   source="parquet", schema=TABLES[name])
+    _REGISTERED[key] = (sf_dir, tuple(tables))
     return database
 
 
