@@ -198,15 +198,18 @@ def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
     last = m.astype(int) - 1
     axis = np.linspace(-LIMIT, LIMIT, COARSE)
     gu, gv = (a.ravel() for a in np.meshgrid(axis, axis, indexing="ij"))
-    f = _objective_many(d, last, m, np.broadcast_to(gu, (n, gu.size)).copy(),
-                        np.broadcast_to(gv, (n, gv.size)).copy())
+    # The coarse pass only ranks starting points, so single precision suffices;
+    # every refinement step below is in double precision.
+    f = _objective_many(d.astype(np.float32), last, m.astype(np.float32),
+                        np.broadcast_to(gu, (n, gu.size)).astype(np.float32),
+                        np.broadcast_to(gv, (n, gv.size)).astype(np.float32)).astype(float)
     spacing = axis[1] - axis[0]
     starts = [_distinct_starts(f[i], gu, gv, STARTS, 1.5 * spacing) for i in range(n)]
     k = max(len(x) for x in starts)
     starts = [x + [x[0]] * (k - len(x)) for x in starts]
     cu = np.array([gu[x] for x in starts])
     cv = np.array([gv[x] for x in starts])
-    cf = np.array([f[i, x] for i, x in enumerate(starts)])
+    cf = _objective_many(d, last, m, cu, cv)
     step = np.full((n, k), spacing / 2.0)
     offsets = np.array([-1.0, -0.5, 0.0, 0.5, 1.0])
     du, dv = (a.ravel() for a in np.meshgrid(offsets, offsets, indexing="ij"))
