@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.operators.cleaning import q
 
 
 def mse(df: DataFrame, actual: str, predicted: str, keys: Sequence[str]) -> DataFrame:

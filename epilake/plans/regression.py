@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epilake.models.linear import linear_fit, with_fit
 from epilake.operators import series as S

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.codes import COUNTY_FIPS_RANGE, in_range
-from epilake.functions.dates import parse_iso_date
 from epilake.operators import series as S
 from epilake.plans.common import COUNTY_MEASURES, load
 
