@@ -29,6 +29,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_output(spark: SparkSession, sf_dir: str, job: str, *parts: str) -> str:
+    """A job's output folder for one source folder: ``<root>/<job>/<source tag>/...``.
+
+    Runs over different source folders never share an output folder, so a
+    result read lazily from one is never replaced by the other.
+    """
+    return output_path(spark, job, source_tag(sf_dir), *parts)
+
+
 def source_tag(sf_dir: str) -> str:
     """A short stable name for a source folder.
 

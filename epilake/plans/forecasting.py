@@ -15,7 +15,7 @@ from epilake.models.arima import (arima_fit, arima_forecast, freeze, holdout_err
                                   tail_error)
 from epilake.operators import series as S
 from epilake.plans import feeds
-from epilake.plans.common import load, output_path
+from epilake.plans.common import load, source_output
 from epilake.plans.series_jobs import county_long, national_long, state_long
 from epilake.schemas import COUNTY_CASES
 from epilake.sources.files import read_csv, write_csv
@@ -121,11 +121,10 @@ def arima_report(spark: SparkSession, sf_dir: str, steps: int = HORIZON) -> Data
     ``(measure, n_obs, last_date, mse, rmse)`` against the last ``steps``
     observed days. Reruns replace the written folders.
     """
-    from epilake.plans.repair import repair_county_cases
-    root = output_path(spark, "arima_report")
+    from epilake.plans.repair import repair_county_cases, repaired_path
+    root = source_output(spark, sf_dir, "arima_report")
     repair_county_cases(spark, sf_dir)
-    exported = read_csv(spark, output_path(spark, "repaired", "county_cases_results"),
-                        COUNTY_CASES)
+    exported = read_csv(spark, repaired_path(spark, sf_dir, "county_cases"), COUNTY_CASES)
     long = freeze(national_long(exported))
     models = freeze(arima_fit(long, ["measure"]))
     fc = arima_forecast(models, ["measure"], steps)

@@ -16,7 +16,7 @@ from epilake.functions.dates import parse_compact_date
 from epilake.operators.cleaning import union_all
 from epilake.operators.metrics import null_counts as column_null_counts
 from epilake.operators.metrics import tables_with_missing as missing_by_table
-from epilake.plans.common import load, output_path
+from epilake.plans.common import load, source_output
 from epilake.schemas import TABLES
 from epilake.sources.catalog import (list_tables, list_tables_frame, query_table,
                                      register_database)
@@ -92,8 +92,9 @@ def bad_testing_date_rows(testing: DataFrame) -> DataFrame:
     return tagged.filter(F.col("reason").isNotNull())
 
 
-def _write_quarantine(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    path = output_path(spark, "quarantine", name)
+def _write_quarantine(spark: SparkSession, sf_dir: str, rows: DataFrame,
+                      name: str) -> DataFrame:
+    path = source_output(spark, sf_dir, "quarantine", name)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -101,19 +102,19 @@ def _write_quarantine(spark: SparkSession, rows: DataFrame, name: str) -> DataFr
 def quarantine_invalid_county_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """County case rows dropped for a bad code, written to their own table."""
     rows = invalid_county_code_rows(load(spark, sf_dir, "county_cases"))
-    return _write_quarantine(spark, rows, "county_cases")
+    return _write_quarantine(spark, sf_dir, rows, "county_cases")
 
 
 def quarantine_invalid_hospital_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hospitals dropped for an unusable county code, written to their own table."""
     rows = invalid_hospital_code_rows(load(spark, sf_dir, "hospital_beds"))
-    return _write_quarantine(spark, rows, "hospital_beds")
+    return _write_quarantine(spark, sf_dir, rows, "hospital_beds")
 
 
 def quarantine_bad_testing_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """State testing rows with a missing or impossible date, written to their own table."""
     rows = bad_testing_date_rows(load(spark, sf_dir, "state_testing"))
-    return _write_quarantine(spark, rows, "state_testing")
+    return _write_quarantine(spark, sf_dir, rows, "state_testing")
 
 
 # Reference SQL (DuckDB)

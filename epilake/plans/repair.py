@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.operators.cleaning import repair_table, union_all
-from epilake.plans.common import load_ordered, output_path
+from epilake.plans.common import load_ordered, source_output
 from epilake.plans.standardize import write_and_read_back
 from epilake.sources.catalog import list_tables, read_table, register_database
 from epilake.sources.files import export_tables, read_csv, with_storage_order
@@ -34,15 +34,20 @@ def repair(df: DataFrame, table: str) -> DataFrame:
     return repair_table(df, drop_first=drop, header_row=header)
 
 
-def export_repaired(spark: SparkSession, repaired: DataFrame, table: str) -> DataFrame:
+def repaired_path(spark: SparkSession, sf_dir: str, table: str) -> str:
+    """Where the repair of one table from ``sf_dir`` is exported."""
+    return source_output(spark, sf_dir, "repaired", f"{table}_results")
+
+
+def export_repaired(spark: SparkSession, sf_dir: str, repaired: DataFrame,
+                    table: str) -> DataFrame:
     """Write the ``<table>_results`` CSV folder and return what was written."""
-    return write_and_read_back(spark, repaired,
-                               f"{output_path(spark, 'repaired')}/{table}_results")
+    return write_and_read_back(spark, repaired, repaired_path(spark, sf_dir, table))
 
 
 def _repair_one(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     repaired = repair(load_ordered(spark, sf_dir, table), table)
-    return export_repaired(spark, repaired, table)
+    return export_repaired(spark, sf_dir, repaired, table)
 
 
 def repair_county_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def repair_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     exported folders.
     """
     db = register_database(spark, sf_dir)
-    root = output_path(spark, "repaired_tables")
+    root = source_output(spark, sf_dir, "repaired_tables")
     repaired = {name: repair(with_storage_order(read_table(spark, db, name)), name)
                 for name in list_tables(spark, db)}
     paths = export_tables(repaired, root, mode="overwrite")

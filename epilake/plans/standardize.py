@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from epilake.operators import cleaning as C
 from epilake.operators.cleaning import union_all
-from epilake.plans.common import load, output_path
+from epilake.plans.common import load, source_output
 from epilake.sources.catalog import read_table, register_database
 from epilake.sources.files import read_csv, write_csv, write_csv_folders
 
@@ -73,7 +73,7 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str,
 
 def _standardize(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     cleaned = CLEANERS[table](load(spark, sf_dir, table))
-    return write_and_read_back(spark, cleaned, output_path(spark, "standardized", table))
+    return write_and_read_back(spark, cleaned, source_output(spark, sf_dir, "standardized", table))
 
 
 def standardize_county_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def standardize_tables(spark: SparkSession, sf_dir: str, single_file: bool = Fal
     folders as written.
     """
     db = register_database(spark, sf_dir)
-    root = output_path(spark, "standardized_tables")
+    root = source_output(spark, sf_dir, "standardized_tables")
     outputs = {}
     for name in [*CLEANERS, *COPIED]:
         df = read_table(spark, db, name)
@@ -129,7 +129,7 @@ def write_county_cases_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     Readers filtering on a state touch only that state's sub-folder.
     """
     cleaned = clean_county_cases(load(spark, sf_dir, "county_cases"))
-    path = output_path(spark, "standardized", "county_cases_by_state")
+    path = source_output(spark, sf_dir, "standardized", "county_cases_by_state")
     write_csv(cleaned, path, partition_by=("state",), mode="overwrite")
     back = read_csv(spark, path, cleaned.schema)
     return back.select(*cleaned.columns)
@@ -138,7 +138,8 @@ def write_county_cases_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_round_trip_hospital_beds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw hospital table written as CSV and read back with its own schema."""
     raw = load(spark, sf_dir, "hospital_beds")
-    return write_and_read_back(spark, raw, output_path(spark, "round_trip", "hospital_beds"))
+    return write_and_read_back(spark, raw, source_output(spark, sf_dir, "round_trip",
+                                                         "hospital_beds"))
 
 
 # Reference SQL (DuckDB)
