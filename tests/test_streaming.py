@@ -58,3 +58,17 @@ def test_older_checks_arriving_later_never_win(spark, odd):
                 os.utime(os.path.join(flat, f"{i}-{name}"), (1_000_000 + i, 1_000_000 + i))
     out = S.state_testing_latest_stream(spark, flat, "*.parquet", max_files=1)
     assert_same(out, Fd.STATE_TESTING_LATEST_REVISION_SQL, odd)
+
+
+@pytest.mark.parametrize("table,job,sql", [CASES[1], CASES[4]], ids=["national", "country"])
+def test_restart_with_new_files_neither_loses_nor_double_counts(spark, odd, table, job, sql):
+    parts = _split(spark, odd, table, 4)
+    names = sorted(n for n in os.listdir(parts) if n.endswith(".parquet"))
+    src = os.path.join(os.path.dirname(parts), "arriving")
+    os.makedirs(src)
+    for n in names[:2]:
+        os.link(os.path.join(parts, n), os.path.join(src, n))
+    job(spark, src, "*.parquet", max_files=1).count()
+    for n in names[2:]:
+        os.link(os.path.join(parts, n), os.path.join(src, n))
+    assert_same(job(spark, src, "*.parquet", max_files=1), sql, odd)
