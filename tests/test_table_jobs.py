@@ -53,3 +53,30 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), sql, path)
+
+
+def test_repair_and_standardize_reports(spark, odd):
+    import duckdb
+    counts = {t: duckdb.sql(f"SELECT count(*) FROM '{odd}/{t}.parquet'").fetchall()[0][0]
+              for t in ("county_cases", "county_population", "place_reports", "hospital_beds",
+                        "state_testing", "us_testing_daily", "country_codes", "state_abbrev",
+                        "moderna_allocations", "pfizer_allocations")}
+    stray = {"place_reports": 1, "moderna_allocations": 1, "pfizer_allocations": 1,
+             "state_abbrev": 2}
+    report = {r.table_name: r for r in R.repair_tables(spark, odd).collect()}
+    assert set(report) == set(counts)
+    for t, n in counts.items():
+        assert report[t].rows_written == n - stray.get(t, 0), t
+    assert report["state_abbrev"].columns_written == 2
+    again = {r.table_name: r.rows_written for r in R.repair_tables(spark, odd).collect()}
+    assert again == {t: r.rows_written for t, r in report.items()}
+    std = {r.table_name: (r.rows_written, r.columns_written)
+           for r in St.standardize_tables(spark, odd).collect()}
+    assert std["county_cases"] == (St.standardize_county_cases(spark, odd).count(), 6)
+    assert std["place_reports"] == (St.standardize_place_reports(spark, odd).count(), 12)
+    assert std["hospital_beds"] == (St.standardize_hospital_beds(spark, odd).count(), 22)
+    assert std["state_testing"] == (St.standardize_state_testing(spark, odd).count(), 56)
+    assert std["us_testing_daily"] == (St.standardize_us_testing(spark, odd).count(), 25)
+    assert std["country_codes"] == (counts["country_codes"], 6)
+    assert std["county_population"] == (counts["county_population"], 5)
+    assert std["state_abbrev"] == (counts["state_abbrev"], 2)
