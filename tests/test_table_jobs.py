@@ -80,3 +80,32 @@ def test_repair_and_standardize_reports(spark, odd):
     assert std["country_codes"] == (counts["country_codes"], 6)
     assert std["county_population"] == (counts["county_population"], 5)
     assert std["state_abbrev"] == (counts["state_abbrev"], 2)
+
+
+def test_approximate_queries_keep_their_error_bounds(spark, sf001, odd):
+    import math
+
+    import duckdb
+    for folder in (sf001, odd):
+        exact = dict(duckdb.sql(
+            f"SELECT country_region, count(DISTINCT combined_key) "
+            f"FROM '{folder}/place_reports.parquet' GROUP BY 1").fetchall())
+        for r in K.approx_distinct_places_by_country(spark, folder).collect():
+            assert abs(r.places_estimate - exact[r.country_region]) <= \
+                0.05 * exact[r.country_region]
+        values = {}
+        for state, u in duckdb.sql(
+                f"SELECT hq_state, bed_utilization FROM '{folder}/hospital_beds.parquet' "
+                f"WHERE bed_utilization IS NOT NULL AND NOT isnan(bed_utilization)").fetchall():
+            values.setdefault(state, []).append(u)
+        got = {r.hq_state: r for r in K.approx_bed_utilization_quantiles(spark, folder).collect()}
+        assert set(got) == set(values)
+        for state, vs in values.items():
+            vs = sorted(vs)
+            n = len(vs)
+            assert got[state].n == n
+            for q, v in ((0.5, got[state].p50), (0.9, got[state].p90)):
+                ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+                assert ranks, (state, v)
+                want = math.ceil(q * n)
+                assert min(abs(k - want) for k in ranks) <= math.ceil(0.01 * n)
