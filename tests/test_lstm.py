@@ -120,3 +120,29 @@ def test_training_together_equals_training_alone():
         assert s1 == s2
         assert np.allclose(w1, w2, atol=1e-6)
         assert l1 == pytest.approx(l2, rel=1e-5)
+
+
+def test_scoring_and_forecast_with_fixed_weights(spark):
+    keys = ["state", "measure"]
+    scaled, windows = N.scaled_and_windows(_toy_long(spark), keys)
+    weights = np.zeros(L.n_weights(4))
+    weights[-1] = 0.5  # output bias only: every prediction is 0.5
+    models = spark.createDataFrame(
+        [(s, m, "linear", 1, weights.tolist(), 0.0, "ok") for s in ("a", "b")
+         for m in ("cases", "deaths")],
+        "state string, measure string, head string, n_train int, weights array<double>, "
+        "loss double, status string")
+    scores = {(r.state, r.measure): r for r in M.lstm_evaluate(models, windows, keys, 4).collect()}
+    test = windows.filter("split = 'test'").collect()
+    for key in scores:
+        labels = [r.label for r in test if (r.state, r.measure) == key]
+        want = sum((0.5 - y) ** 2 for y in labels) / len(labels)
+        assert scores[key].mse == pytest.approx(want)
+        assert scores[key].rmse == round(want ** 0.5, 5)
+    fc = M.lstm_forecast(models, scaled, keys, 3, 4).collect()
+    bounds = {(r.state, r.measure): (r.series_min, r.series_max) for r in scaled.collect()}
+    for r in fc:
+        lo, hi = bounds[(r.state, r.measure)]
+        assert r.scaled_forecast == pytest.approx(0.5)
+        assert r.forecast == pytest.approx(0.5 * (hi - lo) + lo)
+    assert len(fc) == 4 * 3
