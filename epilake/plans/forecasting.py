@@ -107,6 +107,15 @@ def arima_holdout_error_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return holdout_error(long, ["state", "measure"], HORIZON, min_points=40)
 
 
+def arima_holdout_error_national(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """True out-of-sample error of the national model: fit without the last 30 days, then score.
+
+    Unlike the tail error, the forecast never sees the days it is scored on.
+    """
+    long = national_long(load(spark, sf_dir, "county_cases"))
+    return holdout_error(long, ["measure"], HORIZON, min_points=40)
+
+
 def arima_forecast_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-day forecasts of every country's confirmed and deaths."""
     return _forecast(country_long(spark, sf_dir), ["country_region"], HORIZON)

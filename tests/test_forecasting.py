@@ -102,3 +102,17 @@ def test_national_report_and_timeline(spark, sf001):
         future = sorted((r.date, r.value) for r in kinds if r.kind == "forecast")
         assert len(future) == 30 and future[0][0] > nat[-1][0]
         assert [v for _, v in future] == pytest.approx(fc, rel=1e-6)
+
+
+def test_national_holdout_error(spark, sf001):
+    nat = duckdb.sql(f"""
+        SELECT CAST(coalesce(sum(cases), 0) AS BIGINT), CAST(coalesce(sum(deaths), 0) AS BIGINT)
+        FROM read_parquet('{sf001}/county_cases.parquet') WHERE date IS NOT NULL
+        GROUP BY CAST(date AS DATE) ORDER BY CAST(date AS DATE)""").fetchall()
+    got = {r.measure: r for r in Fc.arima_holdout_error_national(spark, sf001).collect()}
+    for i, measure in ((0, "cases"), (1, "deaths")):
+        y = [r[i] for r in nat]
+        fc = _forecast(y[:-30], 30)
+        mse = sum((a - p) ** 2 for a, p in zip(y[-30:], fc)) / 30
+        assert got[measure].n_train == len(y) - 30
+        assert got[measure].mse == pytest.approx(mse, rel=1e-6)
