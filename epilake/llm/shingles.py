@@ -35,8 +35,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (BASE, inverse))
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, in order, and where each text's words begin (one entry more than texts)."""
+def words(texts: pa.Array, cut: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, in order, and where each text's words begin (one entry more than texts).
+
+    With ``cut``, words that share their first ``cut`` bytes have equal hashes.
+    """
     texts = pc.utf8_lower(texts.cast(pa.large_string()))
     texts = pa.concat_arrays([texts])
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -52,6 +55,8 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
+    if cut:
+        stop = np.minimum(stop, start + cut)
     up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
