@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm.frames import column, read_table
@@ -140,6 +140,18 @@ def scan_secrets(df: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, te
                                                     .alias("findings"))
 
 
+def blotted(text: Column, findings: Column) -> Column:
+    """The text with ``[kind]`` in place of its findings; of overlapping ones the first names the place."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def step(state, f):
+        fresh = F.concat(state["done"], F.substr(text, state["at"] + 1, f["start"] - state["at"]), F.lit("["), f["kind"], F.lit("]"))
+        return F.struct(F.greatest(state["at"], f["end"]).alias("at"),
+                        F.when(f["start"] >= state["at"], fresh).otherwise(state["done"]).alias("done"))
+
+    return F.aggregate(findings, start, step, lambda s: F.concat(s["done"], F.substr(text, s["at"] + 1, F.length(text))))
+
+
 def new_ledger(spark: SparkSession) -> str:
     """An unused ledger folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex}"
