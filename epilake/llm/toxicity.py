@@ -30,6 +30,7 @@ FEATURES = 400
 EVIDENCE = 25.0
 NEIGHBOURS = 10
 BLOCK = 64
+FIRST_BLOCKS = 4
 #: Words count whole, by their first four bytes and by their first six.
 CUTS = (None, 4, 6)
 #: Weight of the prior beside the neighbours' similarities.
@@ -86,37 +87,30 @@ class NearestExamples:
         self.ids, self.labels = [ids[i] for i in held], toxic[held]
         self.prior = (sum(bare) + 0.5) / (len(bare) + 1)
         self.blocks = -(-len(held) // BLOCK)
-        terms = np.concatenate([vectors[i][0] for i in held] or [np.zeros(0, np.int64)])
-        weights = np.concatenate([vectors[i][1] for i in held] or [np.zeros(0)])
-        rows = np.repeat(np.arange(len(held)), [len(vectors[i][0]) for i in held])
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
-        cells = terms[order] * max(1, self.blocks) + self.rows // BLOCK
-        self.starts = np.searchsorted(cells, np.arange(size * max(1, self.blocks) + 1))
-        self.greatest = np.zeros(size * max(1, self.blocks))
-        np.maximum.at(self.greatest, cells, self.weights)
-        self.greatest = self.greatest.reshape(size, -1)
+        #: For each feature its weight in every example, by block. Features are few, so lists stay small.
+        self.lists = np.zeros((size, self.blocks, BLOCK), np.float32)
+        for row, i in enumerate(held):
+            self.lists[vectors[i][0], row // BLOCK, row % BLOCK] = vectors[i][1]
+        self.greatest = self.lists.max(2, initial=0)
         self.slope, self.shift = 1.0, 0.0
         self._calibrate([vectors[i] for i in held], bare)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and rows of the nearest examples, by falling similarity and then by row."""
-        best, rows = np.zeros(0), np.zeros(0, np.int64)
+        best, rows = np.zeros(0, np.float32), np.zeros(0, np.int64)
         if not len(terms) or not self.blocks:
             return best, rows
+        weights = weights.astype(np.float32)
         bounds = weights @ self.greatest[terms]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < best[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                cell = term * self.blocks + block
-                a, b = self.starts[cell], self.starts[cell + 1]
-                if b > a:
-                    found[self.rows[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            own = np.flatnonzero(found)
-            own = own[own + block * BLOCK != skip]
-            best, rows = np.concatenate([best, found[own]]), np.concatenate([rows, own + block * BLOCK])
+        order = np.argsort(-bounds, kind="stable")
+        # A few promising blocks set the mark that the bounds of all others must reach.
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = best[-1] * (1 - 1e-5) if len(best) == NEIGHBOURS else 0
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            found = np.tensordot(weights, self.lists[terms[:, None], blocks], 1).ravel()
+            at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            own = np.flatnonzero((found > 0) & (at != skip))
+            best, rows = np.concatenate([best, found[own]]), np.concatenate([rows, at[own]])
             top = np.lexsort((rows, -best))[:NEIGHBOURS]
             best, rows = best[top], rows[top]
         return best, rows
