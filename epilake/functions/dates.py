@@ -13,6 +13,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def check_month(c: str) -> Column:
+    """``yyyyMM`` of a compact date; all that are no dates share -1, so junk makes no partitions of its own."""
+    return F.when(parse_compact_date(c).isNull(), F.lit(-1)).otherwise(F.floor(F.col(c) / 100))
+
+
 def parse_compact_date(c: Column | str) -> Column:
     """A ``yyyyMMdd`` number or text as a date.
 

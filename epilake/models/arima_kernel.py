@@ -93,10 +93,8 @@ def maximise(d: np.ndarray) -> tuple[float, float]:
     step = np.full(len(starts), spacing / 2.0)
     offsets = np.array([-1.0, -0.5, 0.0, 0.5, 1.0])
     du, dv = (a.ravel() for a in np.meshgrid(offsets, offsets, indexing="ij"))
-    for _ in range(200):
+    while (step > TOLERANCE).any():
         active = step > TOLERANCE
-        if not active.any():
-            break
         idx = np.flatnonzero(active)
         pu = np.clip(cu[idx, None] + step[idx, None] * du[None, :], -LIMIT, LIMIT)
         pv = np.clip(cv[idx, None] + step[idx, None] * dv[None, :], -LIMIT, LIMIT)
@@ -214,10 +212,8 @@ def maximise_many(ds: list[np.ndarray]) -> list[tuple[float, float]]:
     offsets = np.array([-1.0, -0.5, 0.0, 0.5, 1.0])
     du, dv = (a.ravel() for a in np.meshgrid(offsets, offsets, indexing="ij"))
     g = du.size
-    for _ in range(200):
+    while (step > TOLERANCE).any():
         rows = np.flatnonzero((step > TOLERANCE).any(axis=1))
-        if rows.size == 0:
-            break
         pu = np.clip(cu[rows, :, None] + step[rows, :, None] * du, -LIMIT, LIMIT)
         pv = np.clip(cv[rows, :, None] + step[rows, :, None] * dv, -LIMIT, LIMIT)
         pf = _objective_many(d[rows], last[rows], m[rows],

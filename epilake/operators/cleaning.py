@@ -114,10 +114,12 @@ def normalize_state_fips(df: DataFrame, source: str = "fips") -> DataFrame:
 def normalize_zip(df: DataFrame, col: str = "hq_zip_code") -> DataFrame:
     """Pad ZIP codes to five digits and move the column last; drops no row.
 
-    Text that is not a number ('n/a', '02139-4307') becomes NULL.
+    Text that is not a number ('n/a', '02139-4307') becomes NULL; digits too
+    many for an integer stay as they are.
     """
-    value = _code_value(df, col)
-    return df.withColumn("__zip", zero_pad(value, 5)).drop(col).withColumnRenamed("__zip", col)
+    text = q(col).cast("string")
+    padded = F.when(text.rlike("^[0-9]{18,}$"), text).otherwise(zero_pad(_code_value(df, col), 5))
+    return df.withColumn("__zip", padded).drop(col).withColumnRenamed("__zip", col)
 
 
 def normalize_date(df: DataFrame, col: str = "date") -> DataFrame:

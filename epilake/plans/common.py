@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.schemas import TABLES
-from epilake.session import output_root
+from epilake.session import output_root, source_tag
 from epilake.sources.files import read_parquet_table, with_storage_order
 
 COUNTY_MEASURES = ("cases", "deaths")
@@ -36,12 +33,3 @@ def source_output(spark: SparkSession, sf_dir: str, job: str, *parts: str) -> st
     result read lazily from one is never replaced by the other.
     """
     return output_path(spark, job, source_tag(sf_dir), *parts)
-
-
-def source_tag(sf_dir: str) -> str:
-    """A short stable name for a source folder.
-
-    Tables that accumulate across runs (upsert targets, stream checkpoints)
-    live under it, so feeds from different folders never mix.
-    """
-    return hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]

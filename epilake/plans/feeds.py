@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from epilake.functions.codes import STATE_FIPS_RANGE, in_range, parse_count, parse_double
 from epilake.functions.codes import text_code_to_int
-from epilake.functions.dates import parse_check_time, parse_compact_date, parse_report_time
+from epilake.functions.dates import (check_month, parse_check_time, parse_compact_date,
+                                     parse_report_time)
 from epilake.operators.cleaning import repair_table, union_all
 from epilake.plans.common import load, load_ordered
 from epilake.schemas import STATE_TESTING
@@ -112,7 +113,7 @@ def state_testing_latest_revision(spark: SparkSession, sf_dir: str) -> DataFrame
     path = output_path(spark, "tables", "state_testing_latest", source_tag(sf_dir))
     return upsert_latest(spark, path, latest, STATE_TESTING, keys=["state", "date"],
                          order=[parse_check_time("datechecked"), F.col("hash")],
-                         partition=F.floor(F.col("date") / 100))
+                         partition=check_month("date"))
 
 
 def abbreviation_names(spark: SparkSession, sf_dir: str) -> DataFrame:

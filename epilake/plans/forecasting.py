@@ -71,14 +71,19 @@ def arima_tail_error_national_90(spark: SparkSession, sf_dir: str) -> DataFrame:
     return arima_tail_error_national(spark, sf_dir, 90)
 
 
-def arima_history_with_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Observed national totals and their 30-day forecast on one timeline."""
+def arima_history_with_forecast(spark: SparkSession, sf_dir: str, steps: int = HORIZON) -> DataFrame:
+    """Observed national totals and their forecast of ``steps`` days on one timeline."""
     long = freeze(national_long(load(spark, sf_dir, "county_cases")))
-    fc = _forecast(long, [], HORIZON)
+    fc = _forecast(long, [], steps)
     return S.history_with_forecast(long, fc, ["measure"]).select(
         "measure", "date", "value", "kind")
 
 
+def arima_history_with_forecast_90(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Observed national totals and their 90-day forecast on one timeline."""
+    return arima_history_with_forecast(spark, sf_dir, 90)
+
+
 def arima_fit_by_county(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One ARIMA model per county and measure, with a status for unfittable series."""
     return arima_fit(county_long(load(spark, sf_dir, "county_cases")), ["county_fips", "measure"])

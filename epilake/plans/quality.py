@@ -74,8 +74,8 @@ def hospital_code_reason(fips: str = "fips"):
     c = F.col(fips)
     value = text_code_to_int(c)
     return (F.when(c.isNull(), F.lit("null"))
-            .when(~c.rlike(DECIMAL_TEXT) | value.isNull(), F.lit("unreadable"))
-            .when(~value.between(low, high), F.lit("out_of_range")))
+            .when(~c.rlike(DECIMAL_TEXT), F.lit("unreadable"))
+            .when(value.isNull() | ~value.between(low, high), F.lit("out_of_range")))
 
 
 def invalid_hospital_code_rows(beds: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def write_county_cases_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     cleaned = clean_county_cases(load(spark, sf_dir, "county_cases"))
     path = source_output(spark, sf_dir, "standardized", "county_cases_by_state")
-    write_csv(cleaned, path, partition_by=("state",), mode="overwrite")
+    write_csv(cleaned.hint("rebalance", "state"), path, partition_by=("state",), mode="overwrite")
     back = read_csv(spark, path, cleaned.schema)
     return back.select(*cleaned.columns)
 

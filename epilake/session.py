@@ -8,6 +8,7 @@ setting gets a private folder of its own, which is what tests and laptops use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -80,8 +81,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder under which jobs write their tables.
 
-    ``spark.epilake.outputDir`` when set, else a folder inside the shared
-    checkpoint folder.
+    ``spark.epilake.outputDir`` when set, else a folder inside the one that
+    ``spark.checkpoint.dir`` names. Both stay the same across applications, so a
+    rerun replaces earlier output and a stream resumes where it stopped.
     """
     try:
         configured = spark.conf.get(OUTPUT_DIR_KEY)
@@ -89,7 +91,36 @@ def output_root(spark: SparkSession) -> str:
         configured = None
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/epilake-output"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/epilake-output"
+
+
+def _place(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    fs, place = _place(spark, path)
+    return fs.exists(place)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none for a file or where nothing is."""
+    fs, place = _place(spark, path)
+    if not fs.exists(place) or not fs.getFileStatus(place).isDirectory():
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(place)]
+
+
+def source_tag(sf_dir: str) -> str:
+    """A short stable name for a source folder.
+
+    Tables that accumulate across runs (upsert targets, stream progress) and
+    catalog databases are named with it, so different folders never mix.
+    """
+    return hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

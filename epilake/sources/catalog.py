@@ -7,10 +7,12 @@ ordinary catalog and SQL paths, with pruning and pushdown intact.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.schemas import TABLE_NAMES, TABLES
-from epilake.session import checkpoint_dir, table_path
+from epilake.session import output_root, path_exists, source_tag, table_path
 
 DEFAULT_DATABASE = "surveillance"
 
@@ -19,32 +21,39 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-_REGISTERED: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
-
-
-def register_database(spark: SparkSession, sf_dir: str, database: str = DEFAULT_DATABASE,
+def register_database(spark: SparkSession, sf_dir: str, database: str | None = None,
                       tables: tuple[str, ...] = TABLE_NAMES) -> str:
-    """Register the tables stored under ``sf_dir`` as external tables of ``database``.
+    """Register the tables that lie under ``sf_dir`` as external tables; returns the database's name.
 
-    Re-registering replaces only catalog entries; no file is touched. A
-    session that already holds this folder's tables under ``database`` keeps
-    them as they are.
+    The database is named after the folder unless ``database`` names one.
+    Nothing is ever dropped: a table that is there already stays if it reads
+    the same files, and is an error if it doesn't.
     """
-    key = (spark.sparkContext.applicationId, database)
-    if _REGISTERED.get(key) == (sf_dir, tuple(tables)) and all(
-            spark.catalog.tableExists(f"{database}.{name}") for name in tables):
-        return database
-    location = f"{checkpoint_dir(spark).rstrip('/')}/catalog/{database}.db"
+    database = database or f"{DEFAULT_DATABASE}_{source_tag(sf_dir)}"
+    location = f"{output_root(spark)}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
     for name in tables:
-        full = f"{_quote(database)}.{_quote(name)}"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(f"{database}.{name}", path=table_path(sf_dir, name),
-                                  source="parquet", schema=TABLES[name])
-    _REGISTERED[key] = (sf_dir, tuple(tables))
+        path = table_path(sf_dir, name)
+        if not path_exists(spark, path):
+            continue
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=TABLES[name])
+        elif _location(spark, database, name) != _plain(path):
+            raise ValueError(f"table {database}.{name} exists and does not read {path}")
     return database
 
 
+def _plain(path: str) -> str:
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+
+def _location(spark: SparkSession, database: str, table: str) -> str:
+    """Where a table's files lie; empty for a view."""
+    shown = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(table)}")
+    rows = shown.where("col_name = 'Location'").collect()
+    return _plain(rows[0]["data_type"]) if rows else ""
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Scan a catalog table."""
     return spark.table(f"{_quote(database)}.{_quote(table)}")

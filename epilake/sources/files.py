@@ -75,7 +75,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Iterable[s
     rerun replaces their earlier output.
     """
     if single_file:
-        df = df.repartition(1)
+        df, max_records_per_file = df.repartition(1), None
     writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("sep", sep)
     writer = writer.option("nullValue", "").option("emptyValue", '""')
     if max_records_per_file:

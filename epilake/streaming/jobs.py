@@ -1,12 +1,12 @@
 """Streaming versions of the cleaning, totals and latest-revision jobs.
 
 Each job reads a folder of appended Parquet files with the table's declared
-schema (never inferred), keeps its progress in a checkpoint under the
-session's shared checkpoint folder, and maintains an output table:
+schema (never inferred), keeps its progress beside its output table,
+so that a later application resumes it, and maintains that table:
 
 * cleaning appends to a file sink, which commits each batch exactly once;
 * national totals keep running sums in Spark's state store (one entry per
-  day, no watermark, so late rows still count) and upsert the changed days;
+  day, no watermark, so late rows still count) and store all days per batch;
 * latest-revision tables merge each batch into a table keyed by place-day
   or state-day, stored by month, rewriting only the months a batch touches.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.functions.dates import parse_check_time, parse_iso_date
+from epilake.functions.dates import check_month, parse_check_time, parse_iso_date
 from epilake.operators.upsert import (partition_values, read_partitions, read_table_at,
                                      upsert_latest, upsert_replace)
 from epilake.plans.common import output_path, source_tag
@@ -31,7 +31,7 @@ from epilake.plans.feeds import (COUNT_COLUMNS, country_totals, latest_place_rep
                                  latest_state_checks, typed_place_reports)
 from epilake.plans.standardize import clean_county_cases
 from epilake.schemas import COUNTY_CASES, PLACE_REPORTS, STATE_TESTING
-from epilake.session import checkpoint_dir
+from epilake.session import child_names, table_path
 
 NATIONAL_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
                                 T.StructField("cases", T.LongType()),
@@ -64,7 +64,7 @@ class StreamPaths:
 
     def __init__(self, spark: SparkSession, name: str, source: str):
         tag = source_tag(source)
-        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}"
+        self.checkpoint = output_path(spark, "streams", name, f"{tag}_progress")
         self.table = output_path(spark, "streams", name, tag)
 
 
@@ -89,7 +89,7 @@ def standardize_county_cases_stream(spark: SparkSession, source: str, glob: str
 
 def national_daily_totals_stream(spark: SparkSession, source: str, glob: str | None = None,
                                  max_files: int | None = None) -> DataFrame:
-    """Running national totals per day, upserted into a table keyed by date."""
+    """Running national totals per day, stored anew with every batch."""
     paths = StreamPaths(spark, "national_daily_totals", source)
     rows = read_stream(spark, source, COUNTY_CASES, glob, max_files)
     totals = rows.select(parse_iso_date("date").alias("date"), "cases", "deaths") \
@@ -97,12 +97,16 @@ def national_daily_totals_stream(spark: SparkSession, source: str, glob: str | N
         .groupBy("date").agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("bigint").alias("cases"),
                              F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_replace(batch.sparkSession, paths.table, batch, NATIONAL_SCHEMA, ["date"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{paths.table}/{batch_id}")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(store)
          .option("checkpointLocation", paths.checkpoint))
-    return _table(spark, paths.table, NATIONAL_SCHEMA)
+    # The table is one row per day, so every batch writes it whole, to a folder of its
+    # own. A write that fails leaves the one before it as the newest complete table.
+    whole = [int(n) for n in child_names(spark, paths.table)
+             if n.isdigit() and "_SUCCESS" in child_names(spark, f"{paths.table}/{n}")]
+    return _table(spark, f"{paths.table}/{max(whole, default=0)}", NATIONAL_SCHEMA)
 
 
 def state_testing_latest_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -115,7 +119,7 @@ def state_testing_latest_stream(spark: SparkSession, source: str, glob: str | No
         upsert_latest(batch.sparkSession, paths.table, latest_state_checks(batch), STATE_TESTING,
                       keys=["state", "date"],
                       order=[parse_check_time("datechecked"), F.col("hash")],
-                      partition=F.floor(F.col("date") / 100))
+                      partition=check_month("date"))
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
     return _table(spark, paths.table, STATE_TESTING)
@@ -178,28 +182,34 @@ def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-# Registered jobs: the given table's folder read as a stream
+# Jobs over the tables of a folder
+
+def _table_source(spark: SparkSession, sf_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file pattern of a table, which is one file or a folder of part files."""
+    path = table_path(sf_dir, table)
+    return (path, None) if child_names(spark, path) else (sf_dir, f"{table}.parquet")
+
 
 def stream_standardize_county_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream-cleaned county case rows, appended to the cleaned table."""
-    return standardize_county_cases_stream(spark, sf_dir, "county_cases.parquet")
+    return standardize_county_cases_stream(spark, *_table_source(spark, sf_dir, "county_cases"))
 
 
 def stream_national_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """National daily totals maintained from the county rows as a stream."""
-    return national_daily_totals_stream(spark, sf_dir, "county_cases.parquet")
+    return national_daily_totals_stream(spark, *_table_source(spark, sf_dir, "county_cases"))
 
 
 def stream_state_testing_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The state testing feed upserted as it streams in."""
-    return state_testing_latest_stream(spark, sf_dir, "state_testing.parquet")
+    return state_testing_latest_stream(spark, *_table_source(spark, sf_dir, "state_testing"))
 
 
 def stream_place_reports_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place feed merged into one current row per place and day as it streams in."""
-    return place_reports_latest_stream(spark, sf_dir, "place_reports.parquet")
+    return place_reports_latest_stream(spark, *_table_source(spark, sf_dir, "place_reports"))
 
 
 def stream_country_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Country-day totals maintained from the place feed as a stream."""
-    return country_daily_totals_stream(spark, sf_dir, "place_reports.parquet")
+    return country_daily_totals_stream(spark, *_table_source(spark, sf_dir, "place_reports"))
