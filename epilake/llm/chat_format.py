@@ -44,7 +44,7 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """Puts a backslash after the first character of every mark, escaped ones included."""
-        return F.regexp_replace(text, self._inside(""), r"\\\\")
+        return F.regexp_replace(text, self._inside(""), r"\\")
 
     def unescape(self, text: Column) -> Column:
         """Takes that backslash out again."""
