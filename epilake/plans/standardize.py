@@ -126,12 +126,13 @@ def standardize_tables(spark: SparkSession, sf_dir: str, single_file: bool = Fal
 def write_county_cases_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned county case rows as a CSV folder partitioned by state, read back.
 
-    Readers filtering on a state touch only that state's sub-folder.
+    Readers filtering on a state touch only that state's sub-folder. States are
+    never NULL; an empty one lies in the folder for NULLs and reads back as ''.
     """
     cleaned = clean_county_cases(load(spark, sf_dir, "county_cases"))
     path = source_output(spark, sf_dir, "standardized", "county_cases_by_state")
     write_csv(cleaned.hint("rebalance", "state"), path, partition_by=("state",), mode="overwrite")
-    back = read_csv(spark, path, cleaned.schema)
+    back = read_csv(spark, path, cleaned.schema).withColumn("state", F.coalesce("state", F.lit("")))
     return back.select(*cleaned.columns)
 
 
