@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.llm.frames import column, map_texts, read_table, settle
+from epilake.llm.frames import column, map_texts, read_table, row_of, settle
 from epilake.llm.shingles import SHINGLE_WORDS, mix, shingles
 
 CONTAINMENT = 0.8
@@ -128,32 +129,40 @@ def find_items(df: DataFrame, items: DataFrame, item_id: str = "item_id", item_t
 
     Items of fewer than five words must occur as a whole; items and texts
     without words, nulls included, match nothing. Equal items are found each.
-    The items pass through the driver in blocks of at most 20,000.
+    The items pass through the driver in blocks of at most about 20,000; every
+    row comes once, with what all blocks found in its text.
     """
     spark = df.sparkSession
     items = items.select(column(item_id).alias("item_id"), F.coalesce(column(item_text), F.lit("")).alias("text"))
-    kind = items.schema["item_id"].dataType
-    fields = [T.StructField("found", T.ArrayType(T.StructType([
-        T.StructField("item_id", kind), T.StructField("containment", T.DoubleType())])))]
+    found_type = T.ArrayType(T.StructType([
+        T.StructField("item_id", items.schema["item_id"].dataType), T.StructField("containment", T.DoubleType())]))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    made = None
-    for n in range(blocks):
+
+    def search(docs: DataFrame, n: int, text: str, keep: list[str] | None) -> DataFrame:
         rows = items.where(block == n).collect()
         sent = spark.sparkContext.broadcast(([r["item_id"] for r in rows], [r["text"] for r in rows]))
         index: list[ItemIndex] = []
 
-        def run(texts, sent=sent, index=index):
+        def run(texts):
             ids, values = sent.value
             if not index:
                 index.append(ItemIndex(values))
             return [[[{"item_id": ids[i], "containment": c} for i, c in found] for found in index[0].search(texts)]]
 
-        part = map_texts(df, run, fields, text, keep).select("row", "result.found")
-        if blocks > 1:
-            part = settle(part.where(F.size("found") > 0)) if n else settle(part)
-        made = part if made is None else made.unionByName(part)
-    return made
+        return map_texts(docs, run, [T.StructField("found", found_type)], text, keep).select("row", "result.found")
+
+    if blocks == 1:
+        return search(df, 0, text, keep)
+    # What a block finds depends on the text alone, so only contents with items are kept and joined back.
+    value = F.coalesce(column(text).cast("string"), F.lit(""))
+    content = F.unhex(F.sha2(value, 256))
+    named = df.select(content.alias("content"), value.alias("text"))
+    parts = [settle(search(named, n, "text", ["content"]).where(F.size("found") > 0)
+                    .select("row.content", "found").dropDuplicates(["content"])) for n in range(blocks)]
+    found = reduce(DataFrame.unionByName, parts).groupBy("content").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return df.select(row_of(df, keep).alias("row"), content.alias("content")).join(found, "content", "left") \
+        .select("row", F.coalesce("found", F.array().cast(found_type)).alias("found"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

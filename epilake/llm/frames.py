@@ -37,6 +37,12 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_of(df: DataFrame, keep: list[str] | None = None) -> Column:
+    """The kept columns, by default all, as one struct; without any, a struct that says nothing."""
+    keep = df.columns if keep is None else keep
+    return F.struct(*[column(c) for c in keep]) if keep else F.struct(F.lit(0).alias("none"))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """(start, length) of runs of rows that hold about ``size`` bytes each."""
     start, held = 0, 0
@@ -56,9 +62,7 @@ def map_texts(df: DataFrame, fn: Callable[[pa.Array], list], fields: list[T.Stru
     ``fn`` gets an Arrow array of texts (null texts are empty) and returns one
     array or list per field. ``keep`` defaults to every column.
     """
-    keep = df.columns if keep is None else keep
-    packed = df.select(F.struct(*[column(c) for c in keep]).alias("row") if keep
-                       else F.struct(F.lit(0).alias("none")).alias("row"),
+    packed = df.select(row_of(df, keep).alias("row"),
                        F.coalesce(column(text).cast("string"), F.lit("")).alias("text"))
     result = T.StructType(fields)
     schema = T.StructType([packed.schema["row"], T.StructField("result", result)])
