@@ -33,11 +33,19 @@ class Rule:
 
 
 ASSIGNED = r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: From the first line of a key over its body to the last line. Without a last line, over the lines of
+#: base64 that follow, whether they are quoted, indented or joined by escaped line ends; the last may be short.
+GAP = r"(?:\\[nrt]|[^A-Za-z0-9-])*+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]*PRIVATE KEY-----"
+    rf"|(?:{GAP}(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+)*+"
+    rf"(?:(?:{GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:(?:[\r\n]|\\[nr]){GAP}[A-Za-z0-9+/=]{{1,15}}+(?![^\s\"'\\,;]|[\x20\t]+\w))?)?)")
 RULES = (
     Rule("assign", ASSIGNED, ("passw", "secret", "token", "apikey", "api_key"), 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key-----",)),
+    Rule("private_key", PRIVATE_KEY, ("private key-----",)),
     Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@", ("://",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ("eyj",)),
     Rule("host_token", r"gh[opsru]_[A-Za-z0-9]{36,}", ("gho_", "ghp_", "ghs_", "ghr_", "ghu_")),
