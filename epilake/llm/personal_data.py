@@ -138,6 +138,7 @@ class Field:
             nodes += [self.shapes.get(shape(text[a:b]), self.unknown) for a, b in found]
             places += [(i, a, b) for a, b in found]
         made = [strict_spans(t) for t in texts]
+        strict = [len(m) for m in made]
         if nodes:
             likely = self.marginals(np.array(nodes), np.array(edges, np.int64).reshape(-1, 3))
             best = likely.argmax(1)
@@ -145,7 +146,7 @@ class Field:
                 (i, start, end), kind = places[at], int(best[at]) - 1
                 if any(a < end and start < b for _, a, b in made[i]):
                     continue
-                if made[i] and made[i][-1][0] == kind and 0 <= start - made[i][-1][2] <= 2 and at and best[at - 1] == best[at]:
+                if len(made[i]) > strict[i] and made[i][-1][0] == kind and 0 <= start - made[i][-1][2] <= 2 and at and best[at - 1] == best[at]:
                     start = made[i].pop()[1]
                 made[i].append((kind, start, end))
         return [sorted(m) for m in made]
