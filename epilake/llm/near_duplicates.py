@@ -1,11 +1,11 @@
-"""Near-duplicate documents by ProbMinHash signatures of weighted shingles.
+"""Near-duplicate documents by ProbMinHash signatures of their shingles.
 
-A shingle's weight grows with the logarithm of its count in the text, so that a
-line repeated a thousand times doesn't outweigh the rest. Each shingle sends out
-arrivals at random times, the more often the greater its weight, to random
-places of the signature; a place keeps its first arrival. Generation stops when
-no place can change any more. Two texts agree in a place with a probability
-that is their probability Jaccard similarity.
+Each distinct shingle sends out arrivals at random times to random places of
+the signature; a place keeps its first arrival. Generation stops when no place
+can change any more. Two texts agree in a place with a probability that is
+their probability Jaccard similarity. All shingles weigh the same, however
+often a text repeats them, so this is the Jaccard similarity of the sets of
+shingles: the same measure that decides about links.
 
 Bands of places give candidates. Texts in a band's bucket are compared with
 one leader first, then only with texts that no verified link has joined to
@@ -51,23 +51,22 @@ def digests(texts: pa.Array) -> list[bytes]:
             for i in range(len(texts))]
 
 
-def weighted(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, shingle, weight) of the distinct shingles of each text."""
+def distinct(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, shingle) of the distinct shingles of each text."""
     texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
     keys = np.sort(texts << np.uint64(44) | hashes >> np.uint64(20))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool))
-    return ((keys[first] >> np.uint64(44)).astype(np.int64), keys[first] & np.uint64((1 << 44) - 1),
-            1 + np.log(np.diff(np.append(first, len(keys)))))
+    return (keys[first] >> np.uint64(44)).astype(np.int64), keys[first] & np.uint64((1 << 44) - 1)
 
 
-def signatures(texts: np.ndarray, items: np.ndarray, weights: np.ndarray, count: int, size: int = SIZE) -> np.ndarray:
+def signatures(texts: np.ndarray, items: np.ndarray, count: int, size: int = SIZE) -> np.ndarray:
     """ProbMinHash signatures, a row of ``size`` shingles for each of ``count`` texts."""
     times, winners = np.full(count * size, np.inf), np.zeros(count * size, np.uint64)
     clock, step, draws = np.zeros(len(items)), 0, 1
     while len(items):
         number = np.arange(step, step + draws, dtype=np.uint64)
         random = mix(mix(items)[:, None] + number * np.uint64(0x9E3779B97F4A7C15))
-        gaps = -np.log(((random >> np.uint64(20)) + np.uint64(1)).astype(float) * 2.0 ** -44) / weights[:, None]
+        gaps = -np.log(((random >> np.uint64(20)) + np.uint64(1)).astype(float) * 2.0 ** -44)
         arrival = clock[:, None] + np.cumsum(gaps, 1)
         place = texts[:, None] * size + ((random & np.uint64(0xFFFFF)) * np.uint64(size) >> np.uint64(20)).astype(np.int64)
         np.minimum.at(times, place.ravel(), arrival.ravel())
@@ -75,7 +74,7 @@ def signatures(texts: np.ndarray, items: np.ndarray, weights: np.ndarray, count:
         winners[place[won]] = np.broadcast_to(items[:, None], won.shape)[won]
         latest = times.reshape(count, size).max(1)
         on = arrival[:, -1] < latest[texts]
-        texts, items, weights, clock = texts[on], items[on], weights[on], arrival[on, -1]
+        texts, items, clock = texts[on], items[on], arrival[on, -1]
         step, draws = step + draws, max(1, step + draws)
     return winners.reshape(count, size)
 
@@ -90,7 +89,7 @@ def band_keys(made: np.ndarray) -> np.ndarray:
 
 def _signed(texts: pa.Array) -> list:
     hashes, offsets = shingles(texts)
-    made = signatures(*weighted(hashes, offsets), len(texts))
+    made = signatures(*distinct(hashes, offsets), len(texts))
     return [digests(texts), [k if n else [] for k, n in zip(band_keys(made).tolist(), np.diff(offsets))],
             [row.tobytes() for row in made.astype(np.uint8)]]
 
