@@ -2,7 +2,9 @@
 
 Every license has a hand-written pattern for its name, and every name is looked
 for in the settings in which texts give it: an identifier tag, a grant, a
-notice, a link, a mere mention. A rule's keyword must be in the text before its
+notice, a link, a mere mention. Short identifiers such as MIT mean other things
+too, so they count only after a tag, a grant or a notice. License texts that
+don't name themselves are known by their characteristic sentences. A rule's keyword must be in the text before its
 pattern is tried. Where detections overlap, one that lies inside another of no
 lower priority is dropped, so that "licensed under the MIT License" counts once.
 """
@@ -84,10 +86,62 @@ SETTINGS = (
     ("notice", 3, r"license {name}"),
     ("mention", 1, r"{name}"),
 )
+#: Identifiers that count only in SHORT_SETTINGS.
+SHORT = (
+    ("Artistic-2.0", "artistic", r"artistic 2(?: 0)?"),
+    ("BSD", "bsd", r"bsd"),
+    ("BSL-1.0", "bsl", r"bsl 1 0"),
+    ("BUSL-1.1", "busl", r"busl 1 1"),
+    ("CDDL-1.0", "cddl", r"cddl(?: 1 [01])?"),
+    ("CPL-1.0", "cpl", r"cpl 1 0"),
+    ("ECL-2.0", "ecl", r"ecl 2 0"),
+    ("EPL-1.0", "epl", r"epl ?v?1(?: 0)?"),
+    ("EPL-2.0", "epl", r"epl ?v?2(?: 0)?"),
+    ("EUPL-1.2", "eupl", r"eupl(?: ?v?1 [12])?"),
+    ("GFDL-1.3", "gfdl", r"gfdl(?: ?v?1 [123])?(?: only| or later)?"),
+    ("GPL", "gpl", r"gpl"),
+    ("GPL", "gnu", r"gnu gpl"),
+    ("ISC", "isc", r"isc"),
+    ("MIT", "mit", r"mit"),
+    ("MIT-0", "mit", r"mit 0"),
+    ("MPL-1.1", "mpl", r"mpl ?v?1(?: [01])?"),
+    ("MPL-2.0", "mpl", r"mpl ?v?2(?: 0)?"),
+    ("MS-PL", "ms", r"ms pl"),
+    ("ODbL-1.0", "odbl", r"odbl(?: ?v?1 0)?"),
+    ("OFL-1.1", "ofl", r"ofl(?: ?v?1 1)?"),
+    ("PostgreSQL", "postgresql", r"postgresql"),
+    ("PSF-2.0", "psf", r"psf 2 0"),
+    ("PSF-2.0", "python", r"python 2 0"),
+    ("Zlib", "zlib", r"zlib"),
+)
+#: "Provided by MIT" names the institute, so a grant has to say "under".
+SHORT_SETTINGS = (
+    ("tag", 5, r"spdx license identifier {name}"),
+    ("grant", 4, r"(?:is |are )?(?:re)?(?:licensed|released|distributed|published|available|provided|covered) "
+                 r"under (?:the )?(?:terms of )?(?:the |an? )?{name}"),
+    ("notice", 3, r"license {name}"),
+)
+#: (label, keyword, sentence): what only the text of that license says.
+SENTENCES = (
+    ("MIT", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("BSL-1.0", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("BSD", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("BSD-3-Clause", "endorse", r"may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-4-Clause", "advertising", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("ISC", "permission", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("PostgreSQL", "permission", r"permission to use copy modify and distribute this software and its documentation for any purpose "
+                                 r"without fee and without a written agreement is hereby granted"),
+    ("Zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("Apache-2.0", "perpetual", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("Unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+)
 #: What a detection of each priority says about the text's license.
 CONFIDENCE = {0: 0.5, 1: 0.6, 3: 0.8, 4: 0.95, 5: 1.0}
 #: Whatever a rule matches holds one of these, which few texts do.
-HINTS = ("licen", "gpl", "cc", "apache", "bsd", "wtfpl", "creative commons", "proprietary", "attribution")
+HINTS = ("licen", "gpl", "cc", "apache", "bsd", "wtfpl", "creative commons", "proprietary", "attribution",
+         "hereby", "redistribution", "endorse", "advertising", "misrepresented", "unencumbered")
+#: Or it is a grant of a short identifier.
+SHORT_HINT = r"under[^0-9a-z]+(?:(?:the|terms|of|an?)[^0-9a-z]+)*+(?:" + "|".join(sorted({k for _, k, _ in SHORT})) + ")"
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -102,11 +156,12 @@ class Rule:
 
 
 def license_rules() -> tuple[Rule, ...]:
-    """All rules: the phrases, and each license name in each setting."""
+    """All rules: the phrases, each name in each setting, and the sentences of license texts."""
     phrases = [Rule(label, 0, phrase.split()[0], phrase, True) for phrase, label in PHRASES.items()]
     names = [Rule(label, priority, keyword, around.format(name=name))
-             for _, priority, around in SETTINGS for label, keyword, name in LICENSES]
-    return (*phrases, *names)
+             for settings, licenses in ((SETTINGS, LICENSES), (SHORT_SETTINGS, SHORT))
+             for _, priority, around in settings for label, keyword, name in licenses]
+    return (*phrases, *names, *[Rule(label, 4, keyword, sentence) for label, keyword, sentence in SENTENCES])
 
 
 def _places(words: Column, rule: Column) -> Column:
@@ -150,7 +205,7 @@ def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
     ``found`` holds all detections with start, minus_end (the negative of the
     word after the last), minus_priority, label and base; ``kept`` those that no
     other suppresses. Rules apply only to texts that hold one of the lower-case
-    ``hints``. Null texts count as empty; repeated rows are scanned each.
+    ``hints`` or grant a short identifier. Null texts count as empty; repeated rows are scanned each.
     """
     rules = license_rules() if rules is None else rules
     keep = df.columns if keep is None else keep
@@ -160,7 +215,7 @@ def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
                                F.lit(r.base).alias("base")) for r in rules])
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     low = F.lower("text")
-    hinted = reduce(or_, [F.contains(low, F.lit(h)) for h in hints])
+    hinted = reduce(or_, [F.contains(low, F.lit(h)) for h in hints]) | F.rlike(low, F.lit(SHORT_HINT))
     rows = df.select(F.struct(*[column(c) for c in keep]).alias("row"), value.alias("text")).select(
         "row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
         F.when(hinted, F.concat(F.lit(" "), F.trim(F.regexp_replace(
