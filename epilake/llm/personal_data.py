@@ -1,16 +1,18 @@
 """Personal data in texts: strict patterns, and a skip-chain random field beside them.
 
 The patterns find well-formed addresses and numbers. The random field labels
-the tokens that hold a digit or an at sign. Neighbouring tokens share a
-potential, and so do distant tokens with the same letters and digits, so that a
-number written in full once is also known where it stands in another form.
-Loopy message passing settles the labels of a document together. Potentials are
-learned from what the patterns find in a sample of the texts.
+the tokens that hold a digit or an at sign; a number written in groups is one
+token. Neighbouring tokens share a potential, and so do distant tokens with the
+same letters and digits and numbers that end alike, so that a number written in
+full once is also known where it stands in another form. Loopy message passing
+settles the labels of a document together. Potentials are learned from what the
+patterns find in a sample of the texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
 
@@ -32,8 +34,15 @@ PATTERNS = {
 SAMPLE = 20_000
 #: Least probability of a label for a span that no pattern found.
 CERTAIN = 0.95
-ROUNDS = 12
+#: Messages have settled when none changes by more.
+SETTLED = 1e-3
+#: Rounds after which messages that still swing are damped more and more, if a text has fewer tokens.
+PATIENCE = 100
 CENTRE = re.compile(r"[0-9@]\S*")
+#: A part of a number in groups, and what stands between two parts.
+GROUP, BETWEEN = re.compile(r"[+(]*[0-9][0-9().+/-]*"), re.compile(r"[\x20\xA0().-]{1,3}")
+#: Digits that two numbers share at their end if they are linked, and the most that a number has.
+ENDING, LONGEST = 7, 19
 
 
 def luhn(digits: str) -> bool:
@@ -71,6 +80,30 @@ def tokens(text: str) -> list[tuple[int, int]]:
         while start < end - 1 and not (text[start].isalnum() or text[start] in "+("):
             start += 1
         made.append((start, end))
+    return _whole_numbers(text, made)
+
+
+def _digits(text: str) -> str:
+    return re.sub("[^0-9]", "", text)
+
+
+def _whole_numbers(text: str, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The tokens, with groups of digits that make up one number joined."""
+    runs: list[list[tuple[int, int]]] = []
+    for start, end in found:
+        here = text[start:end]
+        if runs and here[0] != "+" and GROUP.fullmatch(here) and BETWEEN.fullmatch(text, runs[-1][-1][1], start):
+            last = text[slice(*runs[-1][-1])]
+            # Two long groups are two numbers, and so is whatever stands beside an IP address.
+            if GROUP.fullmatch(last) and min(len(_digits(last)), len(_digits(here))) < ENDING \
+                    and not any(PATTERNS["ip"].fullmatch(t) for t in (last, here)):
+                runs[-1].append((start, end))
+                continue
+        runs.append([(start, end)])
+    made = []
+    for run in runs:
+        whole = run[0][0], run[-1][1]
+        made += [whole] if len(run) > 1 and len(_digits(text[slice(*whole)])) <= LONGEST else run
     return made
 
 
@@ -81,23 +114,48 @@ def shape(token: str) -> str:
 
 
 def _edges(text: str, found: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """(node, later node, type): 0 for neighbours, 1 for the next token with the same letters and digits."""
-    made, seen = [], {}
+    """(node, later node, type): 0 for neighbours, 1 for tokens with the same letters and digits or the same ending.
+
+    Later mentions are linked to the first one, so a label has a short way to all of them.
+    """
+    made, first, ending = [], {}, {}
     for i, (start, end) in enumerate(found):
         if i and start - found[i - 1][1] <= 2:
             made.append((i - 1, i, 0))
         key = re.sub(r"\W", "", text[start:end]).lower()
-        if len(key) >= 6:
-            if key in seen:
-                made.append((seen[key], i, 1))
-            seen[key] = i
+        number = key.isascii() and key.isdigit()
+        if number:
+            key = key.lstrip("0")
+        if len(key) < (ENDING if number else 6):
+            continue
+        if key in first:
+            made.append((first[key], i, 1))
+            continue
+        first[key] = i
+        if number and len(key) <= LONGEST:
+            ends = [key[k:] for k in range(1, len(key) - ENDING + 1)]
+            made += [(at, i, 1) for at in sorted({first[e] for e in ends if e in first} | {ending.get(key, i)} - {i})]
+            for e in ends:
+                ending.setdefault(e, i)
     return made
 
 
 def _labels(text: str, found: list[tuple[int, int]]) -> list[int]:
     """The pattern, from 1, that covers each token; 0 for none."""
-    spans = strict_spans(text)
-    return [next((k + 1 for k, a, b in spans if a < end and start < b), 0) for start, end in found]
+    starts, ends = [[] for _ in KINDS], [[] for _ in KINDS]
+    for kind, start, end in strict_spans(text):
+        starts[kind].append(start)
+        ends[kind].append(end)
+
+    def covers(kind: int, start: int, end: int) -> bool:
+        at = bisect_right(ends[kind], start)
+        return at < len(ends[kind]) and starts[kind][at] < end
+
+    return [next((k + 1 for k in range(len(KINDS)) if covers(k, *place)), 0) for place in found]
+
+
+#: Log potentials of tokens that a pattern found, by label.
+KNOWN = np.log(np.full((len(KINDS) + 1,) * 2, 1e-6) + np.eye(len(KINDS) + 1))
 
 
 @dataclass
@@ -118,13 +176,24 @@ class Field:
         pair = np.concatenate([own, own.transpose(0, 2, 1)])
         back = np.concatenate([np.arange(n, 2 * n), np.arange(n)])
         messages = np.zeros((2 * n, nodes.shape[1]))
-        for _ in range(ROUNDS):
+        step, rounds, active = 0.5, 0, np.arange(2 * n)
+        while len(active):
             belief = nodes.copy()
             np.add.at(belief, target, messages)
-            out = (belief[source] - messages[back])[:, :, None] + pair
+            out = (belief[source[active]] - messages[back[active]])[:, :, None] + pair[active]
             top = out.max(1)
             new = top + np.log(np.exp(out - top[:, None]).sum(1))
-            messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
+            change = step * (new - new.max(1, keepdims=True) - messages[active])
+            messages[active] += change
+            moving = active[abs(change).max(1) > SETTLED]
+            # Only these messages, and those that leave the nodes they reach, can still change.
+            reached = np.zeros(len(nodes), bool)
+            reached[target[moving]] = True
+            again = reached[source]
+            again[moving] = True
+            active, rounds = np.flatnonzero(again), rounds + 1
+            if rounds > max(PATIENCE, len(nodes)):
+                step *= 0.9
         belief = nodes.copy()
         np.add.at(belief, target, messages)
         return _normal(belief)
@@ -134,21 +203,24 @@ class Field:
         nodes, edges, places = [], [], []
         for i, text in enumerate(texts):
             found = tokens(text)
-            edges += [(a + len(nodes), b + len(nodes), t) for a, b, t in _edges(text, found)]
-            nodes += [self.shapes.get(shape(text[a:b]), self.unknown) for a, b in found]
-            places += [(i, a, b) for a, b in found]
+            links = _edges(text, found)
+            edges += [(a + len(nodes), b + len(nodes), t) for a, b, t in links]
+            linked = {i for a, b, t in links if t for i in (a, b)}
+            for k, ((a, b), label) in enumerate(zip(found, _labels(text, found))):
+                own = self.shapes.get(shape(text[a:b]), self.unknown)
+                # What a pattern found is certain. A form that patterns hardly find says nothing against a link.
+                if k in linked and (own[1:] <= self.unknown[1:]).all():
+                    own = self.unknown
+                nodes.append(KNOWN[label] if label else own)
+                places.append((i, a, b, label))
         made = [strict_spans(t) for t in texts]
-        strict = [len(m) for m in made]
         if nodes:
             likely = self.marginals(np.array(nodes), np.array(edges, np.int64).reshape(-1, 3))
             best = likely.argmax(1)
             for at in np.flatnonzero((best > 0) & (likely.max(1) >= CERTAIN)):
-                (i, start, end), kind = places[at], int(best[at]) - 1
-                if any(a < end and start < b for _, a, b in made[i]):
-                    continue
-                if len(made[i]) > strict[i] and made[i][-1][0] == kind and 0 <= start - made[i][-1][2] <= 2 and at and best[at - 1] == best[at]:
-                    start = made[i].pop()[1]
-                made[i].append((kind, start, end))
+                i, start, end, covered = places[at]
+                if not covered:
+                    made[i].append((int(best[at]) - 1, start, end))
         return [sorted(m) for m in made]
 
 
@@ -169,7 +241,9 @@ def learn_field(df: DataFrame, text: str = "text") -> Field:
             found = tokens(t)
             labels = _labels(t, found)
             seen.update(("s", shape(t[a:b]), label, 0) for (a, b), label in zip(found, labels))
-            seen.update(("e", str(kind), labels[a], labels[b]) for a, b, kind in _edges(t, found))
+            # Where a pattern finds only one of two linked tokens, the other's label is unknown, not none.
+            seen.update(("e", str(kind), labels[a], labels[b]) for a, b, kind in _edges(t, found)
+                        if not kind or bool(labels[a]) == bool(labels[b]))
         return [[[{"what": w, "key": k, "a": a, "b": b, "n": n} for (w, k, a, b), n in seen.items()]]
                 + [[]] * (len(texts) - 1)]
 
@@ -189,7 +263,9 @@ def learn_field(df: DataFrame, text: str = "text") -> Field:
             pairs[int(r["key"]), r["a"], r["b"]] += r["n"]
     prior /= prior.sum()
     for kind in range(2):
-        joint = pairs[kind] + pairs[kind].T + 20 * np.outer(prior, prior) + (0.5 * np.eye(size) if kind else 0)
+        # Before any is seen, neighbours are taken as independent, and linked tokens as mentions of one thing.
+        expected = np.outer(prior, prior) + 100 * np.diag(prior) if kind else 20 * np.outer(prior, prior)
+        joint = pairs[kind] + pairs[kind].T + expected
         joint /= joint.sum()
         pairs[kind] = np.log(joint / np.outer(joint.sum(0), joint.sum(0)))
     return Field({k: np.log((n + prior) / (n.sum() + 1)) for k, n in shapes.items()}, np.log(prior), pairs)
