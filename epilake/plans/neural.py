@@ -3,7 +3,8 @@
 Series are scaled to [0, 1] over their whole length (test period included),
 cut into 18-day lag windows, and split chronologically at
 ``floor(0.8 * n)`` windows, ``n`` being the series length. Cases use a ReLU
-output and deaths a linear one; cases roll 15 days ahead and deaths 18.
+output and deaths a linear one; cases roll 15 days ahead and deaths 18. Trained
+models are kept under the output root and serve every job that needs them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from epilake.models.arima import freeze
 from epilake.models import lstm as M
 from epilake.models.lstm import EPOCHS, UNITS
 from epilake.operators import series as S
-from epilake.plans.common import load
+from epilake.plans.common import load, output_path
 from epilake.plans.series_jobs import national_long, state_long
 
 HORIZONS = {"cases": 15, "deaths": 18}
@@ -39,10 +40,15 @@ def scaled_and_windows(long: DataFrame, keys: list[str], fraction: float = 0.8):
     return scaled, marked.select(*keys, "position", "date", "features", "label", "split")
 
 
+def trained_models(windows: DataFrame, keys: list[str], units: int, epochs: int) -> DataFrame:
+    """One LSTM per series, trained now or by an earlier job."""
+    return M.saved_models(windows, keys, output_path(windows.sparkSession, "models", "lstm"), head_for(), units, epochs)
+
+
 def _state_models(spark: SparkSession, sf_dir: str, units: int, epochs: int):
     keys = ["state", "measure"]
     scaled, windows = scaled_and_windows(state_long(load(spark, sf_dir, "county_cases")), keys)
-    models = M.lstm_fit(windows, keys, head_for(), units, epochs)
+    models = trained_models(windows, keys, units, epochs)
     return keys, scaled, windows, models
 
 
@@ -57,14 +63,14 @@ def lstm_evaluate(spark: SparkSession, sf_dir: str, units: int = UNITS,
                   epochs: int = EPOCHS) -> DataFrame:
     """Test-window MSE and RMSE (scaled units) of every state and measure model."""
     keys, _, windows, models = _state_models(spark, sf_dir, units, epochs)
-    return M.lstm_evaluate(freeze(models), windows, keys, units)
+    return M.lstm_evaluate(models, windows, keys, units)
 
 
 def lstm_forecast(spark: SparkSession, sf_dir: str, units: int = UNITS,
                   epochs: int = EPOCHS) -> DataFrame:
     """Unscaled rolling forecasts of every state and measure, every step emitted."""
     keys, scaled, _, models = _state_models(spark, sf_dir, units, epochs)
-    return M.lstm_forecast(freeze(models), scaled, keys, horizon_for(), units).select(
+    return M.lstm_forecast(models, scaled, keys, horizon_for(), units).select(
         *keys, "step", "date", "forecast")
 
 
@@ -78,7 +84,7 @@ def lstm_report(spark: SparkSession, sf_dir: str, units: int = UNITS,
     """
     keys = ["measure"]
     scaled, windows = scaled_and_windows(national_long(load(spark, sf_dir, "county_cases")), keys)
-    models = freeze(M.lstm_fit(windows, keys, head_for(), units, epochs))
+    models = trained_models(windows, keys, units, epochs)
     scores = M.lstm_evaluate(models, windows, keys, units).select(
         "measure", F.col("mse").alias("test_mse"), F.col("rmse").alias("test_rmse"))
     fc = M.lstm_forecast(models, scaled, keys, horizon_for(), units)
