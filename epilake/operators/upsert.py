@@ -1,95 +1,69 @@
-"""Keyed upserts into partitioned Parquet tables.
-
-A table keyed by, say, (state, date) is stored partitioned by an expression
-of its keys (such as the month). An upsert lists the few partitions its new
-rows touch and reads only those (a pruned scan), merges them with
-the new rows, cuts the lineage with a reliable checkpoint, and overwrites
-just those partitions (dynamic partition overwrite). Work is proportional
-to the partitions touched, not to the table, and rerunning an upsert with
-the same rows gives the same table.
+"""Keyed updates of stored tables that a stop at any moment leaves whole.
+
+A table keyed by, say, state and date is stored in parts, such as months. An
+update reads the parts that its rows touch, merges them with the new rows and
+writes them to a folder of its own. Only then does a small file, the new
+version, say which folder holds each part now. Readers follow the newest
+version, so they see the table before an update or after it, never between,
+and an update that was cut short can simply be run again.
+
+Work is proportional to the parts touched, not to the table. Folders of older
+versions stay where they are; readers that began before an update still need them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.session import checkpoint_dir
-
+from epilake.session import child_names, read_text, write_text
 
 PART = "_part"
 
 
-def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table stored at ``path`` in ``schema`` column order, or None if absent."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the path
-    except AnalysisException:
-        return None
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n) for n in child_names(spark, f"{path}/versions") if n.isdigit())
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-    except AnalysisException:
-        return None
-    return df
+def stored_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each part of the table, by the part's name; empty where there is no table."""
+    versions = _versions(spark, path)
+    if not versions:
+        # Tables written before there were versions keep their parts side by side.
+        return {n: n for n in child_names(spark, path) if n.startswith(f"{PART}=")}
+    return json.loads(read_text(spark, f"{path}/versions/{versions[-1]}"))
 
 
-def _merge_and_write(spark: SparkSession, path: str, merged: DataFrame, schema: T.StructType,
-                     partition: Column | None, reads_target: bool) -> DataFrame:
-    """Write the merged rows; when they were read from the target, cut the lineage first."""
-    cols = schema.fieldNames()
-    out = merged.select(*cols) if partition is None else \
-        merged.select(*cols, partition.alias(PART))
-    if reads_target:
-        checkpoint_dir(spark)
-        out = out.checkpoint(eager=True)
-    if partition is None:
-        out.write.mode("overwrite").parquet(path)
-    else:
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(path))
-    return read_table_at(spark, path, schema)
-
-
-def partition_values(rows: DataFrame, partition: Column) -> list:
-    """The distinct storage partitions of ``rows`` (months, say: a calendar-bounded list)."""
-    return [r[0] for r in rows.select(partition.alias(PART)).distinct().collect()]
-
-
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType,
-                    values: list) -> DataFrame | None:
-    """The stored rows of the given partitions only: a pruned scan, or None if absent."""
-    stored = _stored(spark, path, schema)
-    if stored is None:
-        return None
-    return stored.filter(F.col(PART).isin(values)).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def _touched(spark: SparkSession, path: str, schema: T.StructType, updates: DataFrame,
-             partition: Column | None) -> DataFrame | None:
-    """Stored rows that share a partition with the updates (all rows if unpartitioned).
-
-    The updates' partitions are listed first, so the scan of the stored table
-    is pruned to them instead of relying on a join to skip files.
-    """
-    stored = _stored(spark, path, schema)
-    if stored is None:
-        return None
-    if partition is None:
-        return stored.select(*schema.fieldNames())
-    values = partition_values(updates, partition)
-    return stored.filter(F.col(PART).isin(values)).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def part_names(rows: DataFrame, partition: Column) -> list[str]:
+    """The parts that rows belong to: months, say, so a list that the calendar bounds."""
+    return [f"{PART}={r[0]}" for r in rows.select(_part(partition)).distinct().collect()]
+
+
+def _part(partition: Column) -> Column:
+    """A name without signs that folder names would change. Values that get the same one share a part."""
+    return F.coalesce(F.regexp_replace(partition.cast("string"), "[^A-Za-z0-9-]", "_"), F.lit("none")).alias(PART)
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, names: Sequence[str] | None = None) -> DataFrame:
+    """The stored rows of the named parts, or of all; no rows where there is no table."""
+    parts = stored_parts(spark, path)
+    folders = [f"{path}/{folder}" for name, folder in sorted(parts.items()) if names is None or name in names]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _replace_parts(spark: SparkSession, path: str, rows: DataFrame, partition: Column) -> None:
+    """Writes whole parts to a new folder, then makes them the current ones."""
+    folder = f"data/{uuid.uuid4().hex}"
+    rows.select("*", _part(partition)).write.partitionBy(PART).parquet(f"{path}/{folder}")
+    new = {n: f"{folder}/{n}" for n in child_names(spark, f"{path}/{folder}") if n.startswith(f"{PART}=")}
+    if new:
+        parts = stored_parts(spark, path) | new
+        write_text(spark, f"{path}/versions/{max(_versions(spark, path), default=0) + 1}", json.dumps(parts))
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
@@ -97,18 +71,19 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.
                   partition: Column | None = None) -> DataFrame:
     """Keep, per key, the row greatest in ``order`` among stored and new rows.
 
-    ``partition`` is an expression over the key columns (such as the month
-    of a date) under which the table is stored; only partitions the new rows
-    touch are read and rewritten. Re-applying rows older than the stored
-    ones changes nothing. Returns the whole table as stored afterwards.
+    ``updates`` may hold any number of rows per key: they are merged among
+    themselves and with the stored ones in one aggregation. ``partition`` is an
+    expression over the key columns (such as the month of a date) that splits
+    the table into parts. Re-applying rows older than the stored ones changes
+    nothing. Returns the whole table as stored afterwards.
     """
+    partition = F.lit("all") if partition is None else partition
     cols = schema.fieldNames()
     updates = updates.select(*cols)
-    existing = _touched(spark, path, schema, updates, partition)
-    rows = updates if existing is None else existing.unionByName(updates)
+    rows = read_parts(spark, path, schema, part_names(updates, partition)).unionByName(updates)
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_b"))
-    merged = best.select(*[F.col(f"_b.{c}").alias(c) for c in cols])
-    return _merge_and_write(spark, path, merged, schema, partition, existing is not None)
+    _replace_parts(spark, path, best.select(*[F.col(f"_b.{c}").alias(c) for c in cols]), partition)
+    return read_parts(spark, path, schema)
 
 
 def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
@@ -117,12 +92,9 @@ def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T
 
     ``updates`` must hold at most one row per key.
     """
-    cols = schema.fieldNames()
-    updates = updates.select(*cols)
-    existing = _touched(spark, path, schema, updates, partition)
-    if existing is None:
-        merged = updates
-    else:
-        kept = existing.join(updates.select(*keys), on=list(keys), how="left_anti")
-        merged = kept.unionByName(updates)
-    return _merge_and_write(spark, path, merged, schema, partition, existing is not None)
+    partition = F.lit("all") if partition is None else partition
+    updates = updates.select(*schema.fieldNames())
+    kept = read_parts(spark, path, schema, part_names(updates, partition)) \
+        .join(updates.select(*keys), on=list(keys), how="left_anti")
+    _replace_parts(spark, path, kept.unionByName(updates), partition)
+    return read_parts(spark, path, schema)

@@ -109,9 +109,9 @@ def state_testing_latest_revision(spark: SparkSession, sf_dir: str) -> DataFrame
     """
     from epilake.operators.upsert import upsert_latest
     from epilake.plans.common import output_path, source_tag
-    latest = latest_state_checks(load(spark, sf_dir, "state_testing"))
+    dated = load(spark, sf_dir, "state_testing").filter(F.col("date").isNotNull())
     path = output_path(spark, "tables", "state_testing_latest", source_tag(sf_dir))
-    return upsert_latest(spark, path, latest, STATE_TESTING, keys=["state", "date"],
+    return upsert_latest(spark, path, dated, STATE_TESTING, keys=["state", "date"],
                          order=[parse_check_time("datechecked"), F.col("hash")],
                          partition=check_month("date"))
 

@@ -114,6 +114,32 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(place)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    fs, place = _place(spark, path)
+    stream = fs.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A new small file that is there whole or not at all: written aside, then renamed.
+
+    Fails if the file exists, as it does when another writer came first.
+    """
+    fs, place = _place(spark, path)
+    aside = place.suffix(f".{uuid.uuid4().hex}.new")
+    stream = fs.create(aside, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    if fs.exists(place) or not fs.rename(aside, place):
+        raise FileExistsError(path)
+
+
 def source_tag(sf_dir: str) -> str:
     """A short stable name for a source folder.
 
@@ -123,11 +149,6 @@ def source_tag(sf_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def table_path(sf_dir: str, table: str) -> str:
     """Path of a table stored as ``<dir>/<table>.parquet``."""
     return os.path.join(sf_dir, f"{table}.parquet")

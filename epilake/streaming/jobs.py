@@ -12,7 +12,7 @@ so that a later application resumes it, and maintains that table:
 
 A merge keeps, per key, the row greatest in the feed's revision order, so
 replaying a batch after a failure, or receiving an old revision late, never
-changes the result. Runs use an available-now trigger: everything present
+changes the result. A batch that stops midway leaves the table as it was. Runs use an available-now trigger: everything present
 is processed, in as many batches as the source limit gives, then the job
 returns the output table.
 """
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake.functions.dates import check_month, parse_check_time, parse_iso_date
-from epilake.operators.upsert import (partition_values, read_partitions, read_table_at,
-                                     upsert_latest, upsert_replace)
+from epilake.operators.upsert import part_names, read_parts, upsert_latest, upsert_replace
 from epilake.plans.common import output_path, source_tag
-from epilake.plans.feeds import (COUNT_COLUMNS, country_totals, latest_place_reports,
-                                 latest_state_checks, typed_place_reports)
+from epilake.plans.feeds import COUNT_COLUMNS, country_totals, typed_place_reports
 from epilake.plans.standardize import clean_county_cases
 from epilake.schemas import COUNTY_CASES, PLACE_REPORTS, STATE_TESTING
 from epilake.session import child_names, table_path
@@ -106,7 +104,8 @@ def national_daily_totals_stream(spark: SparkSession, source: str, glob: str | N
     # own. A write that fails leaves the one before it as the newest complete table.
     whole = [int(n) for n in child_names(spark, paths.table)
              if n.isdigit() and "_SUCCESS" in child_names(spark, f"{paths.table}/{n}")]
-    return _table(spark, f"{paths.table}/{max(whole, default=0)}", NATIONAL_SCHEMA)
+    return spark.read.schema(NATIONAL_SCHEMA).parquet(f"{paths.table}/{max(whole)}") if whole \
+        else spark.createDataFrame([], NATIONAL_SCHEMA)
 
 
 def state_testing_latest_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -116,13 +115,13 @@ def state_testing_latest_stream(spark: SparkSession, source: str, glob: str | No
     rows = read_stream(spark, source, STATE_TESTING, glob, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, paths.table, latest_state_checks(batch), STATE_TESTING,
+        upsert_latest(batch.sparkSession, paths.table, batch.filter(F.col("date").isNotNull()), STATE_TESTING,
                       keys=["state", "date"],
                       order=[parse_check_time("datechecked"), F.col("hash")],
                       partition=check_month("date"))
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
-    return _table(spark, paths.table, STATE_TESTING)
+    return read_parts(spark, paths.table, STATE_TESTING)
 
 
 def _month(c: str):
@@ -131,8 +130,8 @@ def _month(c: str):
 
 
 def _merge_places(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    latest = latest_place_reports(typed_place_reports(batch))
-    return upsert_latest(spark, table, latest, LATEST_PLACE_SCHEMA,
+    dated = typed_place_reports(batch).withColumn("report_date", F.to_date("last_update"))
+    return upsert_latest(spark, table, dated, LATEST_PLACE_SCHEMA,
                          keys=["combined_key", "report_date"],
                          order=[F.col(c) for c in PLACE_ORDER], partition=_month("report_date"))
 
@@ -147,7 +146,7 @@ def place_reports_latest_stream(spark: SparkSession, source: str, glob: str | No
         _merge_places(batch.sparkSession, paths.table, batch)
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
-    return _table(spark, paths.table, LATEST_PLACE_SCHEMA)
+    return read_parts(spark, paths.table, LATEST_PLACE_SCHEMA)
 
 
 def country_daily_totals_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -167,19 +166,13 @@ def country_daily_totals_stream(spark: SparkSession, source: str, glob: str | No
         _merge_places(session, places, batch)
         days = typed_place_reports(batch).select(F.to_date("last_update").alias("report_date")) \
             .distinct()
-        months = partition_values(days, _month("report_date"))
-        stored = read_partitions(session, places, LATEST_PLACE_SCHEMA, months)
+        stored = read_parts(session, places, LATEST_PLACE_SCHEMA, part_names(days, _month("report_date")))
         touched = stored.join(days, on="report_date", how="left_semi")
         upsert_replace(session, paths.table, country_totals(touched), COUNTRY_SCHEMA,
                        ["country_region", "report_date"], _month("report_date"))
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
-    return _table(spark, paths.table, COUNTRY_SCHEMA)
-
-
-def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = read_table_at(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return read_parts(spark, paths.table, COUNTRY_SCHEMA)
 
 
 # Jobs over the tables of a folder

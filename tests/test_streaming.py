@@ -72,3 +72,20 @@ def test_restart_with_new_files_neither_loses_nor_double_counts(spark, odd, tabl
     for n in names[2:]:
         os.link(os.path.join(parts, n), os.path.join(src, n))
     assert_same(job(spark, src, "*.parquet", max_files=1), sql, odd)
+
+
+def test_a_batch_that_stops_midway_is_made_good_by_a_restart(spark, odd, monkeypatch):
+    from epilake.operators import upsert
+    src, writes, commit = _split(spark, odd, "place_reports", 3), [], upsert.write_text
+
+    def stops(*args):
+        writes.append(args[1])
+        if len(writes) == 4:  # the second batch has stored its places, not yet its totals
+            raise OSError("stopped")
+        commit(*args)
+
+    monkeypatch.setattr(upsert, "write_text", stops)
+    with pytest.raises(Exception, match="stopped"):
+        S.country_daily_totals_stream(spark, src, "*.parquet", max_files=1)
+    monkeypatch.undo()
+    assert_same(S.country_daily_totals_stream(spark, src, "*.parquet", max_files=1), Fd.COUNTRY_DAILY_TOTALS_SQL, odd)

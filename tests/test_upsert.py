@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epilake.operators.upsert import read_table_at, upsert_latest, upsert_replace
+from epilake.operators import upsert
+from epilake.operators.upsert import read_parts, upsert_latest, upsert_replace
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("day", T.DateType()),
                        T.StructField("rev", T.LongType()), T.StructField("v", T.StringType())])
@@ -34,11 +36,11 @@ def test_latest_wins_whatever_the_order(spark):
         for b in batches:
             upsert_latest(spark, path, _frame(spark, b), SCHEMA, ["k", "day"],
                           [F.col("rev")], _month())
-    first, second = (_rows(read_table_at(spark, p, SCHEMA)) for p in paths)
+    first, second = (_rows(read_parts(spark, p, SCHEMA)) for p in paths)
     assert first == second == sorted([("a", d1, 2, "new"), ("b", d2, 5, "keep"),
                                       ("c", d1, 1, "c")])
     upsert_latest(spark, paths[0], _frame(spark, old), SCHEMA, ["k", "day"], [F.col("rev")], _month())
-    assert _rows(read_table_at(spark, paths[0], SCHEMA)) == first
+    assert _rows(read_parts(spark, paths[0], SCHEMA)) == first
 
 
 def test_replace_keeps_other_keys_and_months(spark):
@@ -47,10 +49,48 @@ def test_replace_keeps_other_keys_and_months(spark):
     upsert_replace(spark, path, _frame(spark, [("a", d1, 1, "x"), ("b", d2, 1, "y")]), SCHEMA,
                    ["k", "day"], _month())
     upsert_replace(spark, path, _frame(spark, [("a", d1, 0, "z")]), SCHEMA, ["k", "day"], _month())
-    assert _rows(read_table_at(spark, path, SCHEMA)) == sorted(
+    assert _rows(read_parts(spark, path, SCHEMA)) == sorted(
         [("a", d1, 0, "z"), ("b", d2, 1, "y")])
     unpartitioned = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
     for b in ([("a", d1, 1, "x")], [("b", d2, 2, "y")], [("a", d1, 3, "w")]):
         upsert_replace(spark, unpartitioned, _frame(spark, b), SCHEMA, ["k", "day"])
-    assert _rows(read_table_at(spark, unpartitioned, SCHEMA)) == sorted(
+    assert _rows(read_parts(spark, unpartitioned, SCHEMA)) == sorted(
         [("a", d1, 3, "w"), ("b", d2, 2, "y")])
+
+
+@pytest.mark.parametrize("step", ["write_text", "_versions", "child_names"])
+def test_an_update_that_stops_leaves_the_old_table(spark, tmp_path, monkeypatch, step):
+    path, march, april = str(tmp_path / "t"), dt.date(2020, 3, 1), dt.date(2020, 4, 2)
+    old = [("a", march, 1, "old"), ("b", march, 1, "kept"), ("c", april, 1, "other month")]
+    new = [("a", march, 2, "new"), ("d", None, 1, "no day")]
+
+    def update(rows):
+        return _rows(upsert_latest(spark, path, _frame(spark, rows), SCHEMA, ["k", "day"], [F.col("rev")], _month()))
+
+    update(old)
+    works = getattr(upsert, step)
+
+    def stops(*args):
+        # Everything works until the new rows are written.
+        if len(os.listdir(path + "/data")) > 1:
+            raise OSError("stopped")
+        return works(*args)
+
+    monkeypatch.setattr(upsert, step, stops)
+    with pytest.raises(OSError):
+        update(new)
+    monkeypatch.undo()
+    assert _rows(read_parts(spark, path, SCHEMA)) == sorted(old)
+    want = {("a", march, 2, "new"), ("b", march, 1, "kept"), ("c", april, 1, "other month"), ("d", None, 1, "no day")}
+    assert set(update(new)) == want and set(update(old)) == want
+
+
+def test_a_second_writer_of_a_version_fails(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    day = dt.date(2020, 3, 1)
+    upsert_replace(spark, path, _frame(spark, [("a", day, 1, "x")]), SCHEMA, ["k", "day"], _month())
+    monkeypatch.setattr(upsert, "_versions", lambda *_: [])
+    with pytest.raises(FileExistsError):
+        upsert_replace(spark, path, _frame(spark, [("a", day, 1, "y")]), SCHEMA, ["k", "day"], _month())
+    monkeypatch.undo()
+    assert _rows(read_parts(spark, path, SCHEMA)) == [("a", day, 1, "x")]
