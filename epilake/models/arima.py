@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,34 @@ def arima_forecast(models: DataFrame, keys: Sequence[str], steps: int = 30,
                       *carry)
 
 
+def standard_errors(steps: int) -> Column:
+    """An array with the standard error of a model's forecast at each step from 1.
+
+    Forecast h misses the last h innovations, each weighted by how far it has
+    moved the total since: ``1 + (phi + theta) (1 - phi^j) / (1 - phi)`` after j days.
+    """
+    phi, theta = F.col("phi"), F.col("theta")
+
+    def moved(j: Column) -> Column:
+        days = F.when(phi == 1.0, j.cast("double")).otherwise((1.0 - F.pow(phi, j)) / (1.0 - phi))
+        return F.pow(1.0 + (phi + theta) * days, 2)
+
+    return F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda h: F.sqrt(F.col("sigma2") * F.aggregate(
+        F.sequence(F.lit(0), h - 1), F.lit(0.0), lambda total, j: total + moved(j))))
+
+
+def forecast_ranges(series: DataFrame, keys: Sequence[str], steps: int, width: float = 1.959964) -> DataFrame:
+    """``(*keys, step, date, forecast, std_error, lower, upper)`` of every series that can be fitted.
+
+    The bounds lie ``width`` standard errors from the forecast: 95 % of values by default.
+    """
+    models = arima_fit(series, keys).withColumn("errors", standard_errors(steps))
+    made = arima_forecast(models, keys, steps, carry=["errors"]) \
+        .withColumn("std_error", F.element_at("errors", F.col("step"))).drop("errors")
+    return made.withColumns({"lower": F.col("forecast") - width * F.col("std_error"),
+                             "upper": F.col("forecast") + width * F.col("std_error")})
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise a small, expensive frame (such as fitted models) once.
 

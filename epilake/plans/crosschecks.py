@@ -8,10 +8,6 @@ not by a join on a range.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +15,11 @@ from epilake.functions.codes import COUNTY_FIPS_RANGE, in_range, lenient_int, ze
 from epilake.functions.dates import parse_check_time, parse_compact_date
 from epilake.operators import series as S
 from epilake.operators.cleaning import union_all
+from epilake.operators.nearest import EARTH_RADIUS_KM, nearest_places
 from epilake.plans.common import load
 from epilake.plans.feeds import STATE_TESTING_LATEST_REVISION_SQL, _TYPED_PLACES
 from epilake.plans.feeds import latest_state_checks, typed_place_reports
 
-EARTH_RADIUS_KM = 6371.0
-
 #: (table, column, other table, its column, compared as numbers) of the data model's relations.
 RELATIONS = (
     ("place_reports", "fips", "county_population", "id2", True),
@@ -129,53 +124,22 @@ def relation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_all(found)
 
 
-def _distance_km(a: str, b: str) -> Column:
-    """Great-circle distance between the points of two structs of latitude and longitude."""
-    lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
-    across = F.radians(F.col(f"{b}.longitude") - F.col(f"{a}.longitude"))
-    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(across / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
-
-
-def _on_sphere(latitude, longitude) -> np.ndarray:
-    """Points in space, whose straight distances rank as those along the surface do."""
-    lat, lon = np.radians(latitude), np.radians(longitude)
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], -1)
-
-
 def nearest_icu_by_county(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest hospital with intensive care beds for every county that reports, and its distance.
 
-    The county codes allow at most 55,046 counties, so their positions go to all
-    tasks. Each task finds the nearest of its own hospitals for each county.
+    A county lies where its latest report says. Of equally near hospitals the
+    one with the smallest objectid is given.
     """
     on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     counties = typed_place_reports(load(spark, sf_dir, "place_reports")) \
         .filter(in_range("fips", *COUNTY_FIPS_RANGE) & on_earth) \
         .groupBy("fips").agg(F.max(F.struct("last_update", "latitude", "longitude")).alias("at")) \
-        .select(zero_pad("fips", 5).alias("county_fips"), "at.latitude", "at.longitude").collect()
-    sent = spark.sparkContext.broadcast([tuple(r) for r in counties])
+        .select(F.col("fips").alias("key"), F.struct("at.latitude", "at.longitude").alias("at"))
     hospitals = load(spark, sf_dir, "hospital_beds").filter("num_icu_beds > 0") \
-        .select("objectid", "hospital_name", "latitude", F.col("longtitude").alias("longitude")).filter(on_earth)
-    sites = hospitals.groupBy("latitude", "longitude").agg(F.min(F.struct("objectid", "hospital_name")).alias("first")) \
-        .select("latitude", "longitude", "first.*")
-
-    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch) and sent.value:
-                places = pd.DataFrame(sent.value, columns=["county_fips", "county_latitude", "county_longitude"])
-                points = _on_sphere(batch["latitude"], batch["longitude"])
-                own = _on_sphere(places["county_latitude"], places["county_longitude"])
-                best = [int(((points - p) ** 2).sum(1).argmin()) for p in own]
-                yield pd.concat([places, batch.iloc[best].reset_index(drop=True)], axis=1)
-
-    found = sites.mapInPandas(nearest, "county_fips string, county_latitude double, county_longitude double, "
-                                       "latitude double, longitude double, objectid bigint, hospital_name string")
-    pairs = found.select("county_fips", "objectid", "hospital_name", F.struct("latitude", "longitude").alias("hospital"), F.struct(
-        F.col("county_latitude").alias("latitude"), F.col("county_longitude").alias("longitude")).alias("county"))
-    best = F.min(F.struct(_distance_km("county", "hospital").alias("distance_km"), "objectid", "hospital_name"))
-    return pairs.groupBy("county_fips").agg(best.alias("best")) \
-        .select("county_fips", "best.objectid", "best.hospital_name", "best.distance_km")
+        .select("objectid", "hospital_name", "latitude", F.col("longtitude").alias("longitude")).filter(on_earth) \
+        .select(F.struct("latitude", "longitude").alias("at"), F.struct("objectid", "hospital_name").alias("place"))
+    return nearest_places(counties, hospitals).select(
+        zero_pad("key", 5).alias("county_fips"), "place.objectid", "place.hospital_name", "distance_km")
 
 
 # Reference SQL (DuckDB)
