@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from epilake.llm.byte_pairs import encoder
 from epilake.llm.frames import column, read_table, settle, text_slices
-from epilake.llm.pieces import encoder, tokenizer_path
+from epilake.llm.pieces import tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
 CAPACITY = 1024
@@ -84,14 +85,13 @@ def _cut(df: DataFrame, vocabulary: str, capacity: int, doc_id: str, text: str)
     def run(batches):
         from pyspark import TaskContext
         part, seen = TaskContext.get().partitionId(), Counter()
-        end = np.array([END_ID], "<u4").tobytes()
+        end, encode = np.array([END_ID], "<u4").tobytes(), encoder(vocabulary).ids
         for batch in batches:
             rows = []
             for start, n in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(start, n).to_pylist()
-                for key, held in zip(ids, encoder(vocabulary, spaced=True).pieces(
-                        batch.column(1).slice(start, n).to_pylist())):
-                    raw = b"".join([*held, end])
+                for key, held in zip(ids, batch.column(1).slice(start, n).to_pylist()):
+                    raw = encode(held).tobytes() + end
                     for at in range(0, len(raw), 4 * capacity):
                         piece = raw[at:at + 4 * capacity]
                         length = len(piece) >> 2
@@ -112,8 +112,9 @@ def pack_documents(df: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     ``vocabulary`` is the path of a byte-level vocabulary file. Every document
     ends with id 0; a null or empty text is that id alone. ``ids_crc32`` is the
     checksum of the piece's ids as little-endian 32-bit integers. Sequences are
-    filled from offset 0 without gaps. Repeated rows are packed each. Columns
-    other than the two named ones play no part.
+    filled from offset 0 without gaps. Repeated rows are packed each, and long
+    texts are cut into as many pieces as they need. An empty table packs nothing.
+    Columns other than the two named ones play no part.
     """
     pieces = settle(_cut(df, vocabulary, capacity, doc_id, text))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
