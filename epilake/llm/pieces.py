@@ -1,4 +1,4 @@
-"""Tokens of texts by way of their pieces.
+"""Tokens of texts by way of their pieces, for vocabularies that mark where words end.
 
 Byte-pair encoders first split a text into pieces (words, numbers, runs of
 signs) and encode each piece by itself. Pieces repeat far more often than they
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,10 +23,8 @@ MAX_PIECES = 400_000
 UNUSUAL = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ‐-‧]")
 LETTERS = r"[^\W\d_]+"
 CONTRACTION = "'(?:s|t|re|ve|m|ll|d)"
-#: Keeps a space with the piece after it, as byte-level vocabularies do.
-SPACED = re.compile(rf" ?{LETTERS}| ?\d+|{CONTRACTION}| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: Drops white space and takes digits one by one, as word-end vocabularies do.
-UNSPACED = re.compile(rf"{LETTERS}|\d|{CONTRACTION}|(?:[^\s\w]|_)+")
+#: Drops white space and takes digits one by one.
+PIECE = re.compile(rf"{LETTERS}|\d|{CONTRACTION}|(?:[^\s\w]|_)+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,70 +35,57 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts with the vocabulary file ``path``, as the tokenizer library would.
 
-    ``spaced`` says which of the two splits the vocabulary uses. Lower-casing
-    belongs to the unspaced kind. Special strings inside texts become special
-    tokens, the library's default.
+    Special strings inside texts become special tokens, the library's default.
     """
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.spaced = spaced
-        self.table: dict[str, bytes] = {}
+        self.table: dict[str, int] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
-    def split(self, text: str) -> list[str] | None:
-        """The text's pieces, or None where only the library's own split is certain."""
-        if UNUSUAL.search(text) or self.special.search(text):
-            return None
-        return SPACED.findall(text) if self.spaced else UNSPACED.findall(text.lower())
-
-    def _encode_joined(self, pieces: list[str]) -> None:
-        """Fills the table; pieces that stay apart when joined are encoded in one call."""
-        glue = "" if self.spaced else " "
-        for i in range(0, len(pieces), 2000):
-            group = pieces[i:i + 2000]
-            made = self.tokenizer.encode(glue.join(group), add_special_tokens=False)
-            ids = np.array(made.ids, "<u4")
-            ends = np.cumsum(np.bincount(np.array(made.word_ids), minlength=len(group)))
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(group, ends.tolist(), strict=True):
-                self.table[piece] = raw[4 * start:4 * end]
-                start = end
+    def plain(self, text: str) -> bool:
+        """Whether Python's patterns split the text as the library does. Its case then has no effect on its length."""
+        return not (UNUSUAL.search(text) or self.special.search(text))
 
     def learn(self, pieces: set[str]) -> None:
-        """Puts pieces into the table that it lacks."""
+        """Counts the tokens of pieces that the table lacks. Joined by spaces they stay apart, so few calls do."""
         new = sorted(pieces.difference(self.table))
-        apart = [p for p in new if not self.spaced or len(p) > 1 and p[0] == " " and not p[1].isspace()]
-        self._encode_joined(apart)
-        if self.spaced:
-            rest = sorted(set(new).difference(apart))
-            for piece, made in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-                self.table[piece] = np.array(made.ids, "<u4").tobytes()
-
-    def pieces(self, texts: list[str]) -> list[list[bytes]]:
-        """For each text the ids of its pieces, as little-endian 32-bit integers."""
-        split = [self.split(t) for t in texts]
+        for i in range(0, len(new), 2000):
+            group = new[i:i + 2000]
+            made = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            self.table.update(zip(group, np.bincount(np.array(made.word_ids), minlength=len(group)).tolist(), strict=True))
+
+    def counts(self, texts: list[str]) -> list[list[int]]:
+        """For each text the number of tokens of each of its pieces, or of the whole where only the library can split it."""
+        split = [PIECE.findall(t.lower()) if self.plain(t) else None for t in texts]
         if len(self.table) > MAX_PIECES:
             self.table.clear()
         self.learn(set(chain.from_iterable(s for s in split if s is not None)))
         get = self.table.__getitem__
-        return [list(map(get, s)) if s is not None else self._whole(t) for t, s in zip(texts, split)]
-
-    def _whole(self, text: str) -> list[bytes]:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return [np.array(ids, "<u4").tobytes()]
-
-
-_LOADED: dict[tuple[str, bool], PieceEncoder] = {}
-
-
-def encoder(path: str, spaced: bool) -> PieceEncoder:
-    """One encoder per worker process and vocabulary."""
-    if (path, spaced) not in _LOADED:
-        _LOADED[path, spaced] = PieceEncoder(path, spaced)
-    return _LOADED[path, spaced]
+        return [list(map(get, s)) if s is not None else [len(self.tokenizer.encode(t, add_special_tokens=False).ids)]
+                for t, s in zip(texts, split)]
+
+    def ends(self, text: str) -> tuple[list[int], list[int]]:
+        """Where each piece of a text ends, and how many tokens it has, whatever its characters."""
+        if self.plain(text):
+            return [m.end() for m in PIECE.finditer(text.lower())], self.counts([text])[0]
+        made = self.tokenizer.encode(text, add_special_tokens=False)
+        ends, counts, last = [], [], None
+        for (_, end), word in zip(made.offsets, made.word_ids):
+            if word is None or word != last:
+                ends.append(end)
+                counts.append(0)
+            ends[-1], last = max(ends[-1], end), word
+            counts[-1] += 1
+        return ends, counts
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> PieceEncoder:
+    """One encoder per worker process."""
+    return PieceEncoder(path)

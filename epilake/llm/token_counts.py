@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epilake.llm.frames import map_texts, read_table
-from epilake.llm.pieces import UNSPACED, PieceEncoder, encoder, tokenizer_path
+from epilake.llm.pieces import PieceEncoder, encoder, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -25,45 +25,23 @@ TOKEN_LIMIT = 2048
 class PrefixCounts:
     """Token counts of all prefixes of one text.
 
-    ``counts[i]`` is the number of tokens of the first ``i`` pieces, so the
-    last entry is the text's own count.
+    ``counts[i]`` is the number of tokens of the first ``i`` pieces, and
+    ``ends[i]`` where the last of these ends in the text.
     """
 
-    def __init__(self, text: str, pieces: list[bytes], source: PieceEncoder):
+    def __init__(self, text: str, source: PieceEncoder):
         self.text, self.source = text, source
-        self.counts = list(accumulate((len(p) >> 2 for p in pieces), initial=0))
-        self._ends: list[int] | None = None
-
-    @property
-    def total(self) -> int:
-        return self.counts[-1]
-
-    @property
-    def ends(self) -> list[int] | None:
-        """Where each piece ends in the text; None where only the library can split it."""
-        if self._ends is None and self.source.split(self.text) is not None:
-            self._ends = [0, *(m.end() for m in UNSPACED.finditer(self.text))]
-        return self._ends
+        ends, counts = source.ends(text)
+        self.ends, self.counts = [0, *ends], list(accumulate(counts, initial=0))
 
     def at(self, length: int) -> int:
         """Tokens of the first ``length`` characters."""
-        if self.ends is None:
-            return sum(len(p) for p in self.source.pieces([self.text[:length]])[0]) >> 2
         k = bisect_right(self.ends, length) - 1
-        rest = self.text[self.ends[k]:length]
-        return self.counts[k] + (sum(len(p) for p in self.source.pieces([rest])[0]) >> 2 if rest else 0)
+        return self.counts[k] + sum(self.source.counts([self.text[self.ends[k]:length]])[0])
 
     def fits(self, limit: int) -> int:
         """Characters of the longest run of whole pieces from the start with at most ``limit`` tokens."""
-        if self.total <= limit:
-            return len(self.text)
-        if self.ends is None:
-            low, high = 0, len(self.text)
-            while low < high:
-                middle = (low + high + 1) // 2
-                low, high = (middle, high) if self.at(middle) <= limit else (low, middle - 1)
-            return low
-        return self.ends[bisect_right(self.counts, limit) - 1]
+        return len(self.text) if self.counts[-1] <= limit else self.ends[bisect_right(self.counts, limit) - 1]
 
 
 def count_tokens(df: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, text: str = "text",
@@ -73,17 +51,18 @@ def count_tokens(df: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, text:
     ``vocabulary`` is the path of a word-end vocabulary file. No begin or end
     tokens are added. ``fitting_chars`` is how many characters may stay so
     that at most ``limit`` tokens remain, cutting between pieces. Null and
-    empty texts have no tokens; repeated rows are counted each.
+    empty texts have no tokens; repeated rows are counted each, long texts
+    whole, and an empty table has no counts.
     """
     fields = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()),
               T.StructField("over_limit", T.BooleanType()), T.StructField("fitting_chars", T.LongType())]
 
     def run(texts):
-        source, values = encoder(vocabulary, spaced=False), texts.to_pylist()
-        tables = [PrefixCounts(t, p, source) for t, p in zip(values, source.pieces(values))]
-        totals = [t.total for t in tables]
+        source, values = encoder(vocabulary), texts.to_pylist()
+        totals = list(map(sum, source.counts(values)))
+        # Only texts beyond the limit need to know where their pieces end.
         return [[len(t.encode()) for t in values], totals, [n > limit for n in totals],
-                [t.fits(limit) for t in tables]]
+                [PrefixCounts(t, source).fits(limit) if n > limit else len(t) for t, n in zip(values, totals)]]
 
     return map_texts(df, run, fields, text, keep)
 
