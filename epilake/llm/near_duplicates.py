@@ -9,8 +9,9 @@ shingles: the same measure that decides about links.
 
 Bands of places give candidates. Texts in a band's bucket are compared with
 one leader first, then only with texts that no verified link has joined to
-them yet, so a large group of copies costs about one comparison per copy. A
-link holds where the sets of five-word shingles have a Jaccard similarity of
+them yet, so a large group of copies costs about one comparison per copy. The
+second comparison happens where the texts' shingles lie side by side and gives
+links alone, so no table of pairs is ever written. A link holds where the sets of five-word shingles have a Jaccard similarity of
 0.8 or more.
 """
 
@@ -124,14 +125,28 @@ def _packed_texts(df: DataFrame, wanted: DataFrame, doc_id: str, text: str) -> D
     return found.mapInArrow(run, "node binary, packed binary")
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets of shingles have a Jaccard similarity of at least ``SIMILARITY``."""
+    if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared >= SIMILARITY * (len(x) + len(y) - shared)
+
+
+def _shingle_sets(packed: list[bytes]) -> list[np.ndarray]:
+    import zstandard
+    unpack = zstandard.ZstdDecompressor().decompress
+    hashes, offsets = shingles(pa.array([unpack(t).decode() for t in packed], pa.string()))
+    return [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
+
+
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``-``b`` whose shingle sets are similar enough."""
     sides = [texts.select(F.col("node").alias(c), F.col("packed").alias(f"text_{c}")) for c in "ab"]
     joined = pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "text_a", "text_b")
 
     def run(batches):
-        import zstandard
-        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             good = []
             for start in range(0, len(batch), 1000):
@@ -139,17 +154,8 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 own = {}
                 for c in (0, 1):
                     own.update(zip(part.column(c).to_pylist(), part.column(c + 2).to_pylist()))
-                hashes, offsets = shingles(pa.array([unpack(t).decode() for t in own.values()], pa.string()))
-                sets = {n: np.unique(hashes[offsets[i]:offsets[i + 1]]) for i, n in enumerate(own)}
-                for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    x, y = sets[a], sets[b]
-                    total = len(x) + len(y)
-                    if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
-                        good.append(False)
-                        continue
-                    both = np.sort(np.concatenate([x, y]))
-                    shared = int((both[1:] == both[:-1]).sum())
-                    good.append(shared >= SIMILARITY * (total - shared))
+                sets = dict(zip(own, _shingle_sets(list(own.values()))))
+                good += [similar(sets[a], sets[b]) for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]) \
                 .filter(pa.array(good, pa.bool_()))
 
@@ -157,43 +163,73 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _outside(rest: DataFrame) -> DataFrame:
-    """Members of buckets that links have not joined yet; ``main`` is the bucket's largest component."""
+    """Members of buckets that links have not joined yet; ``main`` is the bucket's largest component.
+
+    The two members of a bucket of two have been compared already.
+    """
     parts = rest.groupBy("bucket", "own").agg(F.count("*").alias("n"))
     apart = parts.groupBy("bucket").agg(F.max(F.struct("n", "own")).alias("main"), F.sum("n").alias("n")) \
-        .where("n > main.n").select("bucket", F.col("main.own").alias("main"), "n", F.expr("n - main.n").alias("outside"))
+        .where("n > main.n and n > 2").select("bucket", F.col("main.own").alias("main"), "n", F.expr("n - main.n").alias("outside"))
     return rest.join(apart, "bucket")
 
 
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    """``node`` and its set of shingles, as sorted 64-bit integers."""
+    def run(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([s.tobytes() for s in _shingle_sets(part.column(1).to_pylist())], pa.binary())],
+                    names=["node", "shingles"])
+
+    return texts.select("node", "packed").mapInArrow(run, "node binary, shingles binary")
+
+
 def _blocks(members: DataFrame, count: str, side: str) -> DataFrame:
     """Members of each bucket in blocks of about ``BLOCK``."""
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / BLOCK))
     return members.groupBy("bucket", block.alias(f"block_{side}")) \
-        .agg(F.collect_list(F.struct("node", "own", "sketch")).alias(side))
+        .agg(F.collect_list(F.struct("node", "own", "sketch", "shingles")).alias(side))
 
 
-def _likely_pairs(blocks: DataFrame) -> DataFrame:
-    """Pairs of nodes from two blocks that are apart and whose signatures agree in enough places."""
+def _links_between(blocks: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` that join what two blocks hold apart, as many as joining takes.
+
+    Signatures choose the pairs whose shingles are compared, the likeliest
+    first. Pairs that links found so far have joined are passed over.
+    """
     least = SIZE * (LIKELY + (1 - LIKELY) / 256)
 
     def members(array):
         flat = array.values.slice(array.offsets[0].as_py(), array.offsets[-1].as_py() - array.offsets[0].as_py())
-        sketch = np.frombuffer(b"".join(flat.field(2).to_pylist()), np.uint8).reshape(-1, SIZE)
-        return flat.field(0).to_pylist(), flat.field(1).to_pylist(), sketch, array.offsets.to_numpy() - array.offsets[0].as_py()
+        nodes, own, sketches, held = (flat.field(i).to_pylist() for i in range(4))
+        return nodes, own, np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SIZE), held, \
+            array.offsets.to_numpy() - array.offsets[0].as_py()
 
     def run(batches):
+        joined = {}
+
+        def top(own):
+            while own in joined:
+                own = joined[own]
+            return own
+
         for batch in batches:
-            pairs = set()
+            links = []
             if len(batch):
-                (nodes_x, own_x, x, at_x), (nodes_y, own_y, y, at_y) = members(batch.column(0)), members(batch.column(1))
+                (nodes_x, own_x, x, held_x, at_x), (nodes_y, own_y, y, held_y, at_y) = map(members, batch.columns)
                 for i in range(len(batch)):
                     a, b = slice(at_x[i], at_x[i + 1]), slice(at_y[i], at_y[i + 1])
-                    alike = (x[a, None] == y[None, b]).sum(2) >= least
-                    for k, m in np.argwhere(alike).tolist():
+                    agree = (x[a, None] == y[None, b]).sum(2)
+                    pairs = np.argwhere(agree >= least)
+                    for k, m in pairs[np.argsort(-agree[pairs[:, 0], pairs[:, 1]], kind="stable")].tolist():
                         k, m = k + a.start, m + b.start
-                        if own_x[k] != own_y[m]:
-                            pairs.add((max(nodes_x[k], nodes_y[m]), min(nodes_x[k], nodes_y[m])))
-            yield pa.RecordBatch.from_arrays([pa.array([p[c] for p in pairs], pa.binary()) for c in (0, 1)],
-                                             names=["a", "b"])
+                        one, other = top(own_x[k]), top(own_y[m])
+                        if one != other and similar(np.frombuffer(held_x[k], np.uint64), np.frombuffer(held_y[m], np.uint64)):
+                            joined[max(one, other)] = min(one, other)
+                            links.append((max(nodes_x[k], nodes_y[m]), min(nodes_x[k], nodes_y[m])))
+            yield pa.RecordBatch.from_arrays([pa.array([p[c] for p in links], pa.binary()) for c in (0, 1)], names=["a", "b"])
 
     return blocks.select("x", "y").mapInArrow(run, "a binary, b binary")
 
@@ -203,25 +239,27 @@ def joined_nodes(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> D
 
     First each bucket's members are compared with the one that has most bucket
     mates, which joins most copies. Members outside a bucket's largest component
-    are then compared with all that are still apart from them: block by block,
-    by their signatures, and by their shingles where those agree. So a group of
-    copies is never written out as pairs, and no pair of a bucket is left out.
+    are then compared, block by block, with all that are still apart from them.
+    So a group of copies is never written out as pairs, and no pair of a bucket is left out.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     degree = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"))
     members = settle(members.join(degree, "node"))
     leaders = members.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("top")) \
         .select("bucket", F.col("top.node").alias("leader"))
-    first = settle(members.join(leaders, "bucket").where("node <> leader")
-                   .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
+    first = members.join(leaders, "bucket").where("node <> leader") \
+        .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
     links = settle(_verify(first, texts))
     joined = components(links)
     rest = members.select("bucket", "node").join(joined, "node", "left") \
         .select("bucket", "node", F.coalesce("component", "node").alias("own"))
-    rest = settle(_outside(rest).join(sketches, "node"))
+    rest = settle(_outside(rest))
+    if rest.isEmpty():
+        return joined
+    shingled = _with_shingles(texts.join(rest.select("node").distinct(), "node", "left_semi"))
+    rest = rest.join(settle(shingled.join(sketches, "node")), "node")
     blocks = _blocks(rest.where("own <> main"), "outside", "x").join(_blocks(rest, "n", "y"), "bucket")
-    second = settle(_likely_pairs(blocks).distinct().join(first, ["a", "b"], "left_anti"))
-    more = settle(_verify(second, texts))
+    more = settle(_links_between(blocks))
     return joined if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -231,7 +269,8 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Near-duplicates are texts that links of similarity 0.8 or more join,
     directly or through others. Texts with the same words, whatever the case
     and the signs between them, are near-duplicates; texts without words, null
-    and empty ones included, only if they are equal. ``content`` is a number
+    and empty ones included, only if they are equal. Texts are compared whole,
+    however long. An empty table has no classes. ``content`` is a number
     made from the text, for tables that repeat an id. Other columns play no
     part.
     """
