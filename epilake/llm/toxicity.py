@@ -85,6 +85,7 @@ class NearestExamples:
         #: Examples with like strongest features share blocks, which keeps the bounds tight.
         held.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
         self.ids, self.labels = [ids[i] for i in held], toxic[held]
+        self.known = bool(labels)
         self.prior = (sum(bare) + 0.5) / (len(bare) + 1)
         self.blocks = -(-len(held) // BLOCK)
         #: For each feature its weight in every example, by block. Features are few, so lists stay small.
@@ -140,7 +141,9 @@ class NearestExamples:
             self.slope, self.shift = fit
 
     def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list]:
-        """Probability of label 1, and the ids of the examples that voted."""
+        """Probability of label 1, and the ids of the examples that voted. Without examples nothing speaks for label 1."""
+        if not self.known:
+            return 0.0, []
         best, rows = self.nearest(terms, weights)
         odds = self.slope * self._vote(best, rows) + self.shift
         return float(1 / (1 + np.exp(-np.clip(odds, -500, 500)))), [self.ids[r] for r in rows]
@@ -168,7 +171,7 @@ def fit(df: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str =
     """An index of at most about 20,000 labelled texts, with document frequencies of the whole of ``df``.
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1). Rows without a label or
-    a text in ``df`` are passed over; without any example all scores are equal.
+    a text in ``df`` are passed over; without any example all scores are 0.
     """
     named = df.select(column(doc_id).alias("doc_id"), F.coalesce(column(text).cast("string"), F.lit("")).alias("text"))
     labelled = labelled.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
