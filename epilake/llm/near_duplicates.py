@@ -174,14 +174,14 @@ def _outside(rest: DataFrame) -> DataFrame:
 
 
 def _with_shingles(texts: DataFrame) -> DataFrame:
-    """``node`` and its set of shingles, as sorted 64-bit integers."""
+    """``node`` and its set of shingles, as sorted 32-bit integers: no more are needed to tell those of two texts apart."""
     def run(batches):
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
+                sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in _shingle_sets(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in _shingle_sets(part.column(1).to_pylist())], pa.binary())],
-                    names=["node", "shingles"])
+                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
     return texts.select("node", "packed").mapInArrow(run, "node binary, shingles binary")
 
@@ -226,7 +226,7 @@ def _links_between(blocks: DataFrame) -> DataFrame:
                     for k, m in pairs[np.argsort(-agree[pairs[:, 0], pairs[:, 1]], kind="stable")].tolist():
                         k, m = k + a.start, m + b.start
                         one, other = top(own_x[k]), top(own_y[m])
-                        if one != other and similar(np.frombuffer(held_x[k], np.uint64), np.frombuffer(held_y[m], np.uint64)):
+                        if one != other and similar(np.frombuffer(held_x[k], np.uint32), np.frombuffer(held_y[m], np.uint32)):
                             joined[max(one, other)] = min(one, other)
                             links.append((max(nodes_x[k], nodes_y[m]), min(nodes_x[k], nodes_y[m])))
             yield pa.RecordBatch.from_arrays([pa.array([p[c] for p in links], pa.binary()) for c in (0, 1)], names=["a", "b"])
@@ -249,8 +249,7 @@ def joined_nodes(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> D
         .select("bucket", F.col("top.node").alias("leader"))
     first = members.join(leaders, "bucket").where("node <> leader") \
         .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-    links = settle(_verify(first, texts))
-    joined = components(links)
+    joined = components(_verify(first, texts))
     rest = members.select("bucket", "node").join(joined, "node", "left") \
         .select("bucket", "node", F.coalesce("component", "node").alias("own"))
     rest = settle(_outside(rest))
@@ -260,7 +259,9 @@ def joined_nodes(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> D
     rest = rest.join(settle(shingled.join(sketches, "node")), "node")
     blocks = _blocks(rest.where("own <> main"), "outside", "x").join(_blocks(rest, "n", "y"), "bucket")
     more = settle(_links_between(blocks))
-    return joined if more.isEmpty() else components(links.unionByName(more))
+    # The components found so far take far fewer links than all that were verified.
+    return joined if more.isEmpty() else components(
+        joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
