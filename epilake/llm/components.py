@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.frames import settle
+from epilake.llm.frames import release, settle
 
 
 def _stars(links: DataFrame, both: bool) -> DataFrame:
@@ -40,4 +40,5 @@ def components(links: DataFrame) -> DataFrame:
     while now != before:
         links = settle(_stars(_stars(links, both=True), both=False))
         before, now = now, state(links)
+        release(links.sparkSession)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

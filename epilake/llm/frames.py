@@ -7,6 +7,7 @@ with a column of the result.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,6 +33,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of steps whose results are settled.
+
+    It does so when the driver's garbage is collected, which small results put
+    off for long while files pile up on the executors.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def column(name: str) -> Column:
     """A column by its exact name, dots and spaces included."""
     return F.col("`" + name.replace("`", "``") + "`")

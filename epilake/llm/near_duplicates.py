@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake.llm.components import components
-from epilake.llm.frames import column, map_texts, read_table, settle
+from epilake.llm.frames import column, map_texts, read_table, release, settle
 from epilake.llm.shingles import mix, shingles, words
 
 SIMILARITY = 0.8
@@ -287,7 +287,10 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     sketches = signed.select(F.struct("doc_id", "content").alias("key"), "node", "sketch") \
         .join(wanted.select("node", F.struct("doc_id", "content").alias("key")), ["node", "key"]) \
         .dropDuplicates(["node"]).select("node", "sketch")
-    joined = joined_nodes(members, settle(_packed_texts(df, wanted, doc_id, text)), settle(sketches))
+    texts, sketches = settle(_packed_texts(df, wanted, doc_id, text)), settle(sketches)
+    release(df.sparkSession)
+    joined = joined_nodes(members, texts, sketches)
+    release(df.sparkSession)
     return signed.join(joined, "node", "left") \
         .select("doc_id", "content", F.coalesce("component", "node").alias("class"))
 
