@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from epilake.models import lstm as M
 from epilake.plans import comparison as C
