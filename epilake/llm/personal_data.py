@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,15 @@ from pyspark.sql import types as T
 from epilake.llm.frames import column, map_texts, read_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: A run of signs is tried once, from its start, so long runs without an at sign or a dot cost no more than others.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An address that starts where the last one ended, in the midst of a run.
+NEXT_EMAIL = re.compile(PATTERNS["email"].pattern.partition(")")[2])
 #: Texts that the potentials are learned from, at most about; a hash of the text chooses them.
 SAMPLE = 20_000
 #: Least probability of a label for a span that no pattern found.
@@ -55,16 +59,27 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in found.split("."))
     digits = re.sub("[^0-9]", "", found)
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """Leftmost matches that don't overlap."""
+    if kind != "email":
+        yield from PATTERNS[kind].finditer(text)
+        return
+    at = 0
+    while found := NEXT_EMAIL.match(text, at) or PATTERNS[kind].search(text, at):
+        yield found
+        at = found.end()
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of all that the patterns find, by kind and start."""
     need = {"email": "@", "ip": ".", "card": "", "phone": "+"}
     return [(n, m.start(), m.end()) for n, kind in enumerate(KINDS) if need[kind] in text
-            for m in PATTERNS[kind].finditer(text) if _valid(kind, m.group())]
+            for m in _matches(kind, text) if _valid(kind, m.group())]
 
 
 def tokens(text: str) -> list[tuple[int, int]]:

@@ -24,12 +24,16 @@ from epilake.session import checkpoint_dir
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: texts with none of the ``hints`` (lower case) are passed over."""
+    """A kind of secret: texts with none of the ``hints`` (lower case) are passed over.
+
+    ``group`` has at least ``shortest`` characters; ``span`` is the group whose place is reported.
+    """
     kind: str
     pattern: str
     hints: tuple[str, ...] = ()
     group: int = 0
     shortest: int = 0
+    span: int = 0
 
 
 ASSIGNED = r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -46,8 +50,10 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", PRIVATE_KEY, ("private key-----",)),
-    Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@", ("://",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ("eyj",)),
+    # These two try a run of letters once, from its start, and report the group behind what can't begin them.
+    Rule("url_login", r"(?<![A-Za-z0-9+.-])[0-9+.-]*+([A-Za-z][A-Za-z0-9+.-]*+://[^\s:/@]++:[^\s:/@]++@)", ("://",), span=1),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+"
+                      r"(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)", ("eyj",), span=1),
     Rule("host_token", r"gh[opsru]_[A-Za-z0-9]{36,}", ("gho_", "ghp_", "ghs_", "ghr_", "ghu_")),
     Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}", ("xox",)),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}", ("aiza",)),
@@ -70,7 +76,7 @@ def finder(rules: tuple[Rule, ...]) -> Callable[[str], list[dict]]:
         low, found = text.lower(), []
         for n, rule, pattern in compiled:
             if not rule.hints or any(h in low for h in rule.hints):
-                found += [(m.start(), n, m.end()) for m in pattern.finditer(text)
+                found += [(m.start(rule.span), n, m.end(rule.span)) for m in pattern.finditer(text)
                           if m.end(rule.group) - m.start(rule.group) >= rule.shortest]
         return [{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in sorted(found)]
 
