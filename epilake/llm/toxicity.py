@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over words and beginnings of words that tell the two
-labels apart. The nearest examples by cosine vote, weighted by similarity, and
-a logistic curve fitted to the examples' own votes turns votes into
+Texts are TF-IDF vectors over all words and beginnings of words that the two
+labels use differently beyond chance, however many there are; the clearer the
+difference, the more a word weighs. The nearest examples by cosine vote,
+weighted by similarity, and a logistic curve fitted to the examples' own votes turns votes into
 probabilities. The search is exact: for each feature an inverted index holds
 the greatest weight in each block of examples, which bounds every similarity
 in the block, and blocks that cannot reach the nearest found so far are passed
@@ -24,8 +25,6 @@ from epilake.llm.shingles import mix, words
 
 #: Labelled rows that an index is fitted on, at most about; they are chosen by a hash of their id.
 EXAMPLES = 20_000
-#: Few, so that words which only copies of one text share find no place among them.
-FEATURES = 400
 #: Least chi-squared statistic of a feature: far beyond chance, whatever the number tested.
 EVIDENCE = 25.0
 NEIGHBOURS = 10
@@ -37,6 +36,12 @@ CUTS = (None, 4, 6)
 PRIOR_WEIGHT = 0.5
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    n = ends - starts
+    return np.arange(n.sum()) + np.repeat(starts - np.cumsum(n) + n, n)
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) of every word and every beginning."""
     made = [words(texts, cut) for cut in CUTS]
@@ -46,9 +51,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """Feature hashes, sorted, and their inverse document frequencies."""
+    """Feature hashes, sorted, and their weights: inverse document frequency times difference between labels."""
     hashes: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, feature number, count) of the features that occur, by text."""
@@ -68,7 +73,7 @@ class Vocabulary:
     def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Feature numbers and weights of unit length of each text."""
         owner, feature, n = self.counts(texts)
-        weight = (1 + np.log(np.maximum(n, 1))) * self.idf[feature]
+        weight = (1 + np.log(np.maximum(n, 1))) * self.weights[feature]
         norm = np.sqrt(np.bincount(owner, weight ** 2, len(texts)))
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
         weight = weight / norm[owner]
@@ -88,30 +93,45 @@ class NearestExamples:
         self.known = bool(labels)
         self.prior = (sum(bare) + 0.5) / (len(bare) + 1)
         self.blocks = -(-len(held) // BLOCK)
-        #: For each feature its weight in every example, by block. Features are few, so lists stay small.
-        self.lists = np.zeros((size, self.blocks, BLOCK), np.float32)
-        for row, i in enumerate(held):
-            self.lists[vectors[i][0], row // BLOCK, row % BLOCK] = vectors[i][1]
-        self.greatest = self.lists.max(2, initial=0)
+        none = np.zeros(0)
+        feature = np.concatenate([none, *[vectors[i][0] for i in held]]).astype(np.int64)
+        row = np.repeat(np.arange(len(held)), [len(vectors[i][0]) for i in held])
+        order = np.lexsort((row, feature))
+        #: Examples that hold a feature and its weight in them, by feature and then by example.
+        self.rows = row[order].astype(np.int32)
+        self.weights = np.concatenate([none, *[vectors[i][1] for i in held]])[order].astype(np.float32)
+        place = feature[order] * max(1, self.blocks) + self.rows // BLOCK
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        #: Parts of these lists that lie in one block: where they begin, their block and greatest weight.
+        self.parts = np.append(first, len(place))
+        self.block = (place[first] % max(1, self.blocks)).astype(np.int32)
+        self.greatest = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        #: Where the parts of each feature begin.
+        self.features = np.searchsorted(place[first], np.arange(size + 1) * max(1, self.blocks))
         self.slope, self.shift = 1.0, 0.0
         self._calibrate([vectors[i] for i in held], bare)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and rows of the nearest examples, by falling similarity and then by row."""
-        best, rows = np.zeros(0, np.float32), np.zeros(0, np.int64)
+        best, rows = np.zeros(0), np.zeros(0, np.int64)
         if not len(terms) or not self.blocks:
             return best, rows
-        weights = weights.astype(np.float32)
-        bounds = weights @ self.greatest[terms]
+        starts, ends = self.features[terms], self.features[terms + 1]
+        parts, weights = ranges(starts, ends), np.repeat(weights, ends - starts)
+        bounds = np.bincount(self.block[parts], weights * self.greatest[parts], self.blocks)
         order = np.argsort(-bounds, kind="stable")
         # A few promising blocks set the mark that the bounds of all others must reach.
         for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             least = best[-1] * (1 - 1e-5) if len(best) == NEIGHBOURS else 0
-            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
-            found = np.tensordot(weights, self.lists[terms[:, None], blocks], 1).ravel()
-            at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            own = np.flatnonzero((found > 0) & (at != skip))
-            best, rows = np.concatenate([best, found[own]]), np.concatenate([rows, at[own]])
+            chosen = np.zeros(self.blocks, bool)
+            chosen[blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]] = True
+            used = chosen[self.block[parts]]
+            begin, end = self.parts[parts[used]], self.parts[parts[used] + 1]
+            at = ranges(begin, end)
+            found = np.bincount(self.rows[at], np.repeat(weights[used], end - begin) * self.weights[at])
+            own = np.flatnonzero(found > 0)
+            own = own[own != skip]
+            best, rows = np.concatenate([best, found[own]]), np.concatenate([rows, own])
             top = np.lexsort((rows, -best))[:NEIGHBOURS]
             best, rows = best[top], rows[top]
         return best, rows
@@ -183,9 +203,11 @@ def fit(df: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str =
     a, b = F.col("ones").cast("double"), F.col("zeros").cast("double")
     total, c, d = float(ones + zeros), F.lit(float(ones)) - a, F.lit(float(zeros)) - b
     chi = total * F.pow(a * d - b * c, 2) / ((a + b) * (c + d) * float(max(1, ones)) * float(max(1, zeros)))
-    top = _count_features(examples).where((a + b >= 3) & (c + d > 0)).select("feature", chi.alias("chi")) \
-        .where(F.col("chi") >= EVIDENCE).orderBy(F.desc("chi"), "feature").limit(FEATURES).collect()
-    hashes = np.sort(np.array([r["feature"] for r in top], np.int64).view(np.uint64))
+    telling = _count_features(examples).where((a + b >= 3) & (c + d > 0)).select("feature", chi.alias("chi")) \
+        .where(F.col("chi") >= EVIDENCE).collect()
+    hashes = np.array([r["feature"] for r in telling], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, difference = hashes[order], np.array([r["chi"] for r in telling])[order] / max(1.0, total)
     plain = Vocabulary(hashes, np.ones(len(hashes)))
 
     def frequencies(texts):
@@ -199,7 +221,7 @@ def fit(df: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str =
     frequency = np.ones(len(hashes))
     for r in documents:
         frequency[r["feature"]] = r["n"]
-    vocabulary = Vocabulary(hashes, np.log1p(df.count() / frequency))
+    vocabulary = Vocabulary(hashes, np.log1p(df.count() / frequency) * np.sqrt(difference))
     rows = examples.select("doc_id", "toxic", "text")
 
     def vectors(texts):
