@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,23 +67,34 @@ def _replace_parts(spark: SparkSession, path: str, rows: DataFrame, partition: C
         write_text(spark, f"{path}/versions/{max(_versions(spark, path), default=0) + 1}", json.dumps(parts))
 
 
+def _touched(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType, partition: Column) -> DataFrame:
+    """The stored rows of the parts that ``updates`` belong to. A new table has none, so nothing is looked up."""
+    names = part_names(updates, partition) if stored_parts(spark, path) else []
+    return read_parts(spark, path, schema, names)
+
+
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
-                  keys: Sequence[str], order: Sequence[Column],
+                  keys: Sequence[str], order: Sequence[Column | str],
                   partition: Column | None = None) -> DataFrame:
     """Keep, per key, the row greatest in ``order`` among stored and new rows.
 
     ``updates`` may hold any number of rows per key: they are merged among
-    themselves and with the stored ones in one aggregation. ``partition`` is an
-    expression over the key columns (such as the month of a date) that splits
-    the table into parts. Re-applying rows older than the stored ones changes
-    nothing. Returns the whole table as stored afterwards.
+    themselves and with the stored ones in one aggregation. ``order`` holds
+    expressions or names of columns; rows equal in it are told apart by their
+    other columns. ``partition`` is an expression over the key columns (such
+    as the month of a date) that splits the table into parts. Re-applying rows
+    older than the stored ones changes nothing. Returns the whole table as
+    stored afterwards.
     """
     partition = F.lit("all") if partition is None else partition
     cols = schema.fieldNames()
     updates = updates.select(*cols)
-    rows = read_parts(spark, path, schema, part_names(updates, partition)).unionByName(updates)
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_b"))
-    _replace_parts(spark, path, best.select(*[F.col(f"_b.{c}").alias(c) for c in cols]), partition)
+    rows = _touched(spark, path, updates, schema, partition).unionByName(updates)
+    # Each column is carried once: keys by the grouping, the others in the order or after it.
+    ranks = [F.col(o) if isinstance(o, str) else o.alias(f"_order{i}") for i, o in enumerate(order)]
+    rest = [c for c in cols if c not in keys and c not in [o for o in order if isinstance(o, str)]]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*ranks, *rest)).alias("_b"))
+    _replace_parts(spark, path, best.select(*[c if c in keys else F.col(f"_b.{c}").alias(c) for c in cols]), partition)
     return read_parts(spark, path, schema)
 
 
@@ -90,11 +102,16 @@ def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, schema: T
                    keys: Sequence[str], partition: Column | None = None) -> DataFrame:
     """New rows replace stored rows with the same key; other rows stay.
 
-    ``updates`` must hold at most one row per key.
+    Where ``updates`` holds several rows of a key, such as all rows of a day,
+    they replace the stored ones together.
     """
     partition = F.lit("all") if partition is None else partition
-    updates = updates.select(*schema.fieldNames())
-    kept = read_parts(spark, path, schema, part_names(updates, partition)) \
-        .join(updates.select(*keys), on=list(keys), how="left_anti")
-    _replace_parts(spark, path, kept.unionByName(updates), partition)
+    updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = _touched(spark, path, updates, schema, partition) \
+            .join(updates.select(*keys).distinct(), on=list(keys), how="left_anti")
+        # Small partitions are joined first, since each writes a file of its own to every part it has rows of.
+        _replace_parts(spark, path, kept.unionByName(updates).hint("rebalance"), partition)
+    finally:
+        updates.unpersist()
     return read_parts(spark, path, schema)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epilake.functions.dates import check_month, parse_check_time, parse_iso_date
-from epilake.operators.upsert import part_names, read_parts, upsert_latest, upsert_replace
+from epilake.operators.upsert import read_parts, stored_parts, upsert_latest, upsert_replace
 from epilake.plans.common import output_path, source_tag
 from epilake.plans.feeds import COUNT_COLUMNS, country_totals, typed_place_reports
 from epilake.plans.standardize import clean_county_cases
@@ -133,7 +133,7 @@ def _merge_places(spark: SparkSession, table: str, batch: DataFrame) -> DataFram
     dated = typed_place_reports(batch).withColumn("report_date", F.to_date("last_update"))
     return upsert_latest(spark, table, dated, LATEST_PLACE_SCHEMA,
                          keys=["combined_key", "report_date"],
-                         order=[F.col(c) for c in PLACE_ORDER], partition=_month("report_date"))
+                         order=PLACE_ORDER, partition=_month("report_date"))
 
 
 def place_reports_latest_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -153,9 +153,10 @@ def country_daily_totals_stream(spark: SparkSession, source: str, glob: str | No
                                 max_files: int | None = None) -> DataFrame:
     """Country-day totals kept current as places publish and revise reports.
 
-    Each batch first merges into the place-day table; the country totals of
-    the days it touched are then recomputed from that table and upserted,
-    so a revision replaces its place's earlier contribution.
+    Each batch first merges into the place-day table. The country totals of
+    the months that this rewrote are then recomputed from that table, and
+    replace the stored ones day by day, so a revision replaces its place's
+    earlier contribution, also where it names another country.
     """
     paths = StreamPaths(spark, "country_daily_totals", source)
     places = paths.table + "_places"
@@ -163,13 +164,12 @@ def country_daily_totals_stream(spark: SparkSession, source: str, glob: str | No
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        before = stored_parts(session, places)
         _merge_places(session, places, batch)
-        days = typed_place_reports(batch).select(F.to_date("last_update").alias("report_date")) \
-            .distinct()
-        stored = read_parts(session, places, LATEST_PLACE_SCHEMA, part_names(days, _month("report_date")))
-        touched = stored.join(days, on="report_date", how="left_semi")
+        months = [name for name, folder in stored_parts(session, places).items() if before.get(name) != folder]
+        touched = read_parts(session, places, LATEST_PLACE_SCHEMA, months)
         upsert_replace(session, paths.table, country_totals(touched), COUNTRY_SCHEMA,
-                       ["country_region", "report_date"], _month("report_date"))
+                       ["report_date"], _month("report_date"))
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
     return read_parts(spark, paths.table, COUNTRY_SCHEMA)

@@ -5,11 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from epilake.functions.dates import REPORT_TIME_LAYOUTS, parse_report_time
 from epilake.plans import feeds as Fd
 from epilake.plans import series_jobs as J
 from epilake.plans import standardize as St
 from epilake.plans.common import load
+from epilake.schemas import PLACE_REPORTS
 from epilake.streaming import jobs as S
 from tests.conftest import assert_same, rows_of
 
@@ -89,3 +92,26 @@ def test_a_batch_that_stops_midway_is_made_good_by_a_restart(spark, odd, monkeyp
         S.country_daily_totals_stream(spark, src, "*.parquet", max_files=1)
     monkeypatch.undo()
     assert_same(S.country_daily_totals_stream(spark, src, "*.parquet", max_files=1), Fd.COUNTRY_DAILY_TOTALS_SQL, odd)
+
+
+def test_a_place_that_moves_to_another_country_leaves_no_total_behind(spark, tmp_path):
+    # Reports made up for the test.
+    for i, (country, time) in enumerate([("Oldland", "2020-05-01 06:00:00"), ("Newland", "2020-05-01 09:00:00")]):
+        row = {"combined_key": "Port", "country_region": country, "last_update": time, "confirmed": "7", "deaths": "1"}
+        frame = spark.createDataFrame([tuple(row.get(f) for f in PLACE_REPORTS.fieldNames())], PLACE_REPORTS)
+        frame.coalesce(1).write.parquet(str(tmp_path / "parts" / str(i)))
+        [name] = (tmp_path / "parts" / str(i)).glob("*.parquet")
+        (tmp_path / "source").mkdir(exist_ok=True)
+        os.link(name, tmp_path / "source" / f"{i}.parquet")
+        os.utime(tmp_path / "source" / f"{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    out = S.country_daily_totals_stream(spark, str(tmp_path / "source"), "*.parquet", max_files=1)
+    assert [tuple(r)[0::2] for r in out.collect()] == [("Newland", 1, 1)]
+
+
+def test_report_times_of_full_width_read_as_their_layouts_do(spark):
+    texts = ["2020-05-01 06:07:08", "2020-05-01T06:07:08", "2020-02-30 06:07:08", "2020-05-01 24:00:00", "0000-01-01 00:00:00",
+             "2020-05-01 06:07:60", "2020-05-01 06:07:08 ", "2020-05-01 06:07", "2020-5-01 06:07:08", "05/01/2020 06:07", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    by_layout = F.coalesce(*[F.try_to_timestamp("t", F.lit(x)) for x in REPORT_TIME_LAYOUTS])
+    differing = rows.filter(~parse_report_time("t").eqNullSafe(by_layout))
+    assert differing.collect() == []

@@ -94,3 +94,28 @@ def test_a_second_writer_of_a_version_fails(spark, tmp_path, monkeypatch):
         upsert_replace(spark, path, _frame(spark, [("a", day, 1, "y")]), SCHEMA, ["k", "day"], _month())
     monkeypatch.undo()
     assert _rows(read_parts(spark, path, SCHEMA)) == [("a", day, 1, "x")]
+
+
+@pytest.mark.parametrize("update", [lambda *a: upsert_latest(*a, ["k", "day"], [F.col("rev")], _month()),
+                                    lambda *a: upsert_replace(*a, ["k", "day"], _month())], ids=["latest", "replace"])
+def test_rows_of_a_new_table_are_worked_out_once(spark, tmp_path, update):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passes(k):
+        seen.add(1)
+        return True
+
+    rows = [(k, dt.date(2020, 1 + i, 1), 1, "x") for i, k in enumerate("abc")]
+    out = update(spark, str(tmp_path / "t"), _frame(spark, rows).filter(F.udf(passes, "boolean")("k")), SCHEMA)
+    assert _rows(out) == _rows(_frame(spark, rows))
+    assert seen.value == len(rows)
+
+
+def test_several_rows_of_a_key_replace_the_stored_ones_together(spark, tmp_path):
+    first, second = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    path = str(tmp_path / "t")
+    upsert_replace(spark, path, _frame(spark, [("a", first, 1, "x"), ("b", first, 1, "x"), ("a", second, 1, "x")]), SCHEMA,
+                   ["day"], _month())
+    new = [("b", first, 2, "y"), ("c", first, 2, "y")]
+    out = upsert_replace(spark, path, _frame(spark, new), SCHEMA, ["day"], _month())
+    assert _rows(out) == _rows(_frame(spark, [*new, ("a", second, 1, "x")]))
