@@ -2,10 +2,10 @@
 
 Inputs are the scaled lag windows of ``operators.series`` (one row per
 series and position, with a 'train' or 'test' mark). Training runs per
-partition: windows are hash-partitioned by series key with an explicit
-partition count that grows with the number of series, and the series of a
-partition train together on one executor core, each with its own seed,
-batches and optimiser state. The fitted weights form
+partition: windows are range-partitioned by series key, so that every task gets
+about as many of them, with an explicit partition count that grows with the
+number of series. The series of a partition train together on one executor
+core, each with its own seed, batches and optimiser state. The fitted weights form
 a model frame with one row per series; scoring and forecasting co-group
 that frame with the windows or the series tail by key, so weights never
 pass through the driver.
@@ -62,7 +62,7 @@ def lstm_fit(windows: DataFrame, keys: Sequence[str], head: Column | str = "relu
     schema = T.StructType(_key_fields(windows, keys) + MODEL_FIELDS)
     n = partitions or bucket_count(rows, keys, per_bucket=16, per_core=2)
     trainer = lstm_kernel.make_partition_trainer(keys, "_head", seed, units, epochs)
-    return rows.repartition(n, *keys).mapInPandas(trainer, schema)
+    return rows.repartitionByRange(n, *keys).mapInPandas(trainer, schema)
 
 
 def training_digests(windows: DataFrame, keys: Sequence[str], head: Column | str, units: int,

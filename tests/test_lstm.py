@@ -5,6 +5,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from epilake.models import lstm as M
 from epilake.models import lstm_kernel as L
 from epilake.plans import neural as N
@@ -146,3 +148,12 @@ def test_scoring_and_forecast_with_fixed_weights(spark):
         assert r.scaled_forecast == pytest.approx(0.5)
         assert r.forecast == pytest.approx(0.5 * (hi - lo) + lo)
     assert len(fc) == 4 * 3
+
+
+def test_every_task_trains_about_as_many_series(spark):
+    rows = [(f"state {i}", k, [0.1 * k] * 3, 0.5, "train") for i in range(40) for k in range(3, 23)]
+    windows = spark.createDataFrame(rows, "state string, position int, features array<double>, label double, "
+                                          "split string")
+    models = M.lstm_fit(windows, ["state"], "linear", units=2, epochs=1, partitions=10)
+    sizes = [r["count"] for r in models.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 5
