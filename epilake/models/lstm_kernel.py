@@ -181,65 +181,109 @@ def roll_forward(w: np.ndarray, last: np.ndarray, steps: int, relu_head: bool,
 
 # Many series at once: parameters stacked along a leading series axis
 
-def _forward_many(p, x, relu, keep=False):
-    """``forward`` for a stack of series: ``x`` is (series, batch, steps)."""
-    n_series, n, steps = x.shape
-    hu = p["wh"].shape[1]
-    h = np.zeros((n_series, n, hu), dtype=x.dtype)
-    c = np.zeros_like(h)
-    xz = x[..., None] * p["wx"][:, None, :, :] + p["b"][:, None, None, :]
-    tape = []
-    for t in range(steps):
-        z = xz[:, :, t, :] + h @ p["wh"]
-        i = _sigmoid(z[..., :hu])
-        f = _sigmoid(z[..., hu:2 * hu])
-        zg = z[..., 2 * hu:3 * hu]
-        g = np.maximum(zg, 0.0)
-        o = _sigmoid(z[..., 3 * hu:])
-        c_prev = c
-        c = f * c_prev + i * g
-        hc = np.maximum(c, 0.0)
-        h_prev = h
-        h = o * hc
-        if keep:
-            tape.append((i, f, g, zg > 0, o, c_prev, c > 0, hc, h_prev))
-    out = h @ p["wd"] + p["bd"][:, None, :]
-    pred = np.where(relu[:, None, None], np.maximum(out, 0.0), out)
-    return pred[..., 0], (tape, h, out)
+def _views(stack: np.ndarray, units: int) -> dict[str, np.ndarray]:
+    """The parameters of every row of ``stack`` (packed weights) by name, sharing its memory."""
+    h, n = units, stack.shape[0]
+    out, i = {}, 0
+    for name, shape in (("wx", (1, 4 * h)), ("wh", (h, 4 * h)), ("b", (4 * h,)), ("wd", (h, 1)), ("bd", (1,))):
+        size = int(np.prod(shape))
+        out[name] = stack[:, i:i + size].reshape(n, *shape)
+        i += size
+    return out
+
+
+def _workspace(n_series: int, n: int, steps: int, units: int) -> dict[str, np.ndarray]:
+    """Arrays that every batch is worked out in, so that training allocates next to nothing.
+
+    Values of one gate lie together here, apart from ``z`` and ``dz``, which the
+    matrix products need as rows of all four gates: unbroken memory is several
+    times faster for the element-wise steps. ``h`` and ``c`` begin with the zero state.
+    """
+    one, all_four = (n, units), (n, 4 * units)
+    shapes = {"z": all_four, "dz": (steps, *all_four), "bias": all_four,
+              "sig": (steps, 3, *one), "g": (steps, *one), "c": (steps + 1, *one), "hc": (steps, *one),
+              "h": (steps + 1, *one), "g_on": (steps, *one), "c_on": (steps, *one),
+              "dh": one, "dc": one, "s": (3, *one), "t": (3, *one), "zero": one}
+    space = {name: np.zeros((n_series, *shape), dtype=DTYPE) for name, shape in shapes.items()}
+    return space | {"on": np.zeros((n_series, steps, *one), dtype=bool)}
+
 
+def _gradients_many(p, grads, x, y, weight, relu, space):
+    """Per-series batch MSE; fills ``grads``. ``weight`` is 0 for padded samples, else 1.
 
-def _gradients_many(p, x, y, weight, n_real, relu):
-    """Per-series batch MSE and gradients; ``weight`` masks padded samples."""
-    pred, (tape, h_last, out) = _forward_many(p, x, relu, keep=True)
+    Computes what ``gradients`` does, operation by operation, for a stack of
+    series: ``x`` is (series, batch, steps).
+    """
     n_series, n, steps = x.shape
     hu = p["wh"].shape[1]
+    z, dz_all, h, c, hc, sig, g = (space[k] for k in ("z", "dz", "h", "c", "hc", "sig", "g"))
+    s, t3, zero, dh, dc = (space[k] for k in ("s", "t", "zero", "dh", "dc"))
+    x = np.ascontiguousarray(np.swapaxes(x, 1, 2))
+    xz = dz_all   # the input's share of each step, read before the way back overwrites it
+    np.multiply(x[..., None], p["wx"][:, None, :, :], out=xz)
+    np.copyto(space["bias"], p["b"][:, None, :])
+    xz += space["bias"][:, None]
+    gates = z.reshape(n_series, n, 4, hu).swapaxes(1, 2)   # input, forget, candidate, output
+    for t in range(steps):
+        np.matmul(h[:, t], p["wh"], out=z)
+        np.add(xz[:, t], z, out=z)
+        ifo, cand, cell, out = sig[:, t], g[:, t], c[:, t + 1], hc[:, t]
+        np.copyto(ifo[:, :2], gates[:, :2])
+        np.copyto(ifo[:, 2], gates[:, 3])
+        np.copyto(cand, gates[:, 2])
+        ifo *= 0.5
+        np.tanh(ifo, out=ifo)
+        ifo += 1.0
+        ifo *= 0.5
+        np.maximum(cand, zero, out=cand)
+        np.multiply(ifo[:, 1], c[:, t], out=cell)
+        np.multiply(ifo[:, 0], cand, out=dh)
+        cell += dh
+        np.maximum(cell, zero, out=out)
+        np.multiply(ifo[:, 2], out, out=h[:, t + 1])
+    for values, on in ((g, "g_on"), (hc, "c_on")):
+        np.copyto(space[on], np.greater(values, 0.0, out=space["on"]))
+
+    h_last = h[:, steps]
+    out = h_last @ p["wd"] + p["bd"][:, None, :]
+    pred = np.where(relu[:, None, None], np.maximum(out, 0.0), out)[..., 0]
+    n_real = weight.sum(axis=1)
     err = (pred - y) * weight
     loss = (err * err).sum(axis=1) / n_real
-    dout = (2.0 / n_real)[:, None, None].astype(x.dtype) * err[..., None]
+    dout = (2.0 / n_real)[:, None, None] * err[..., None]
     dout = np.where(relu[:, None, None], dout * (out > 0), dout)
-    grads = {"wd": np.swapaxes(h_last, 1, 2) @ dout, "bd": dout.sum(axis=1)}
-    dh = dout @ np.swapaxes(p["wd"], 1, 2)
-    dc = np.zeros((n_series, n, hu), dtype=x.dtype)
-    dz_all = np.empty((steps, n_series, n, 4 * hu), dtype=x.dtype)
-    h_prev_all = np.empty((steps, n_series, n, hu), dtype=x.dtype)
+    grads["wd"][...] = np.swapaxes(h_last, 1, 2) @ dout
+    grads["bd"][...] = dout.sum(axis=1)
+
+    np.matmul(dout, np.swapaxes(p["wd"], 1, 2), out=dh)
+    dc[...] = 0.0
     wh_t = np.swapaxes(p["wh"], 1, 2)
     for t in range(steps - 1, -1, -1):
-        i, f, g, g_on, o, c_prev, c_on, hc, h_prev = tape[t]
-        dz = dz_all[t]
-        dc = dc + dh * o * c_on
-        dz[..., :hu] = dc * g * i * (1.0 - i)
-        dz[..., hu:2 * hu] = dc * c_prev * f * (1.0 - f)
-        dz[..., 2 * hu:3 * hu] = dc * i * g_on
-        dz[..., 3 * hu:] = dh * hc * o * (1.0 - o)
-        dc = dc * f
-        h_prev_all[t] = h_prev
-        dh = dz @ wh_t
-    flat_dz = np.swapaxes(dz_all, 0, 1).reshape(n_series, steps * n, 4 * hu)
-    flat_h = np.swapaxes(h_prev_all, 0, 1).reshape(n_series, steps * n, hu)
-    grads["wh"] = np.swapaxes(flat_h, 1, 2) @ flat_dz
-    grads["wx"] = np.swapaxes(x, 1, 2).reshape(n_series, 1, steps * n) @ flat_dz
-    grads["b"] = flat_dz.sum(axis=1)
-    return loss, grads
+        ifo = sig[:, t]
+        np.multiply(dh, ifo[:, 2], out=s[:, 0])
+        s[:, 0] *= space["c_on"][:, t]
+        dc += s[:, 0]
+        np.multiply(dc, g[:, t], out=t3[:, 0])
+        np.multiply(dc, c[:, t], out=t3[:, 1])
+        np.multiply(dh, hc[:, t], out=t3[:, 2])
+        t3 *= ifo
+        np.subtract(1.0, ifo, out=s)
+        t3 *= s
+        np.multiply(dc, ifo[:, 0], out=s[:, 0])
+        s[:, 0] *= space["g_on"][:, t]
+        dz = dz_all[:, t]
+        by_gate = dz.reshape(n_series, n, 4, hu).swapaxes(1, 2)
+        np.copyto(by_gate[:, :2], t3[:, :2])
+        np.copyto(by_gate[:, 2], s[:, 0])
+        np.copyto(by_gate[:, 3], t3[:, 2])
+        dc *= ifo[:, 1]
+        np.matmul(dz, wh_t, out=dh)
+    flat_dz = dz_all.reshape(n_series, steps * n, 4 * hu)
+    flat_h = h[:, :steps].reshape(n_series, steps * n, hu)
+    np.matmul(np.swapaxes(flat_h, 1, 2), flat_dz, out=grads["wh"])
+    np.matmul(x.reshape(n_series, 1, steps * n), flat_dz, out=grads["wx"])
+    np.sum(flat_dz, axis=1, out=grads["b"])
+    return loss
 
 
 def train_many(xs, ys, relus, seeds, units: int = UNITS, epochs: int = EPOCHS,
@@ -250,75 +294,66 @@ def train_many(xs, ys, relus, seeds, units: int = UNITS, epochs: int = EPOCHS,
     they only share the array operations. Returns a list of
     (weights, final loss, status).
     """
-    n_series = len(xs)
-    rngs = [np.random.default_rng(s) for s in seeds]
-    inits = [init_params(r, units) for r in rngs]
-    p = {k: np.stack([q[k] for q in inits]).astype(DTYPE) for k in inits[0]}
-    relu = np.asarray(relus, dtype=bool)
-    sizes = np.array([x.shape[0] for x in xs])
-    steps_in = xs[0].shape[1]
-    big_x = np.zeros((n_series, sizes.max(), steps_in), dtype=DTYPE)
-    big_y = np.zeros((n_series, sizes.max()), dtype=DTYPE)
-    for i, (x, y) in enumerate(zip(xs, ys)):
-        big_x[i, :x.shape[0]] = x
-        big_y[i, :x.shape[0]] = y
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v = {k: np.zeros_like(w) for k, w in p.items()}
-    counts = np.zeros(n_series)
-    live = np.ones(n_series, dtype=bool)
-    loss = np.full(n_series, np.nan)
-    status = ["ok"] * n_series
-    frozen: dict[int, np.ndarray] = {}
+    # Longest first: the series that still have a k-th batch are then the first rows of every array.
+    order = sorted(range(len(xs)), key=lambda i: -xs[i].shape[0])
+    n_series, steps_in = len(xs), xs[0].shape[1]
+    rngs = [np.random.default_rng(seeds[i]) for i in order]
+    relu = np.asarray([relus[i] for i in order], dtype=bool)
+    sizes = np.array([xs[i].shape[0] for i in order])
     n_batches = -(-sizes // batch)
+    slots = int(n_batches[0]) * batch
+    big_x = np.zeros((n_series, slots, steps_in), dtype=DTYPE)
+    big_y = np.zeros((n_series, slots), dtype=DTYPE)
+    weight = (np.arange(slots) < sizes[:, None]).astype(DTYPE)
+    p = np.stack([pack(init_params(r, units)) for r in rngs]).astype(DTYPE)
+    g, m, v, a, b = (np.zeros_like(p) for _ in range(5))
+    space = _workspace(n_series, batch, steps_in, units)
+    active = [int((n_batches > k).sum()) for k in range(int(n_batches[0]))]
+    parts = {n: (_views(p[:n], units), _views(g[:n], units), {k: w[:n] for k, w in space.items()})
+             for n in set(active)}
+    counts = np.zeros(n_series)
+    out: list[tuple | None] = [None] * n_series
     for _ in range(epochs):
-        orders = [r.permutation(k) for r, k in zip(rngs, sizes)]
+        for i, (at, r) in enumerate(zip(order, rngs)):
+            shuffled = r.permutation(sizes[i])
+            big_x[i, :sizes[i]] = xs[at][shuffled]
+            big_y[i, :sizes[i]] = ys[at][shuffled]
         total = np.zeros(n_series)
-        for k in range(int(n_batches.max())):
-            xb = np.zeros((n_series, batch, steps_in), dtype=DTYPE)
-            yb = np.zeros((n_series, batch), dtype=DTYPE)
-            wb = np.zeros((n_series, batch), dtype=DTYPE)
-            n_real = np.ones(n_series, dtype=DTYPE)
-            active = np.zeros(n_series, dtype=bool)
-            for i in range(n_series):
-                if live[i] and k < n_batches[i]:
-                    idx = orders[i][k * batch:(k + 1) * batch]
-                    xb[i, :idx.size] = big_x[i, idx]
-                    yb[i, :idx.size] = big_y[i, idx]
-                    wb[i, :idx.size] = 1.0
-                    n_real[i] = idx.size
-                    active[i] = True
-            bl, g = _gradients_many(p, xb, yb, wb, n_real, relu)
-            total += np.where(active, bl * n_real, 0.0)
-            counts += active
-            safe = np.maximum(counts, 1)
-            scale = (lr * np.sqrt(1.0 - BETA2 ** safe) / (1.0 - BETA1 ** safe)).astype(DTYPE)
-            for key in p:
-                shape = (n_series,) + (1,) * (p[key].ndim - 1)
-                a = active.reshape(shape)
-                m[key] = np.where(a, BETA1 * m[key] + (1.0 - BETA1) * g[key], m[key])
-                v[key] = np.where(a, BETA2 * v[key] + (1.0 - BETA2) * g[key] * g[key], v[key])
-                step = scale.reshape(shape) * m[key] / (np.sqrt(v[key]) + EPSILON)
-                p[key] = np.where(a, p[key] - step, p[key])
+        for k, n in enumerate(active):
+            now = slice(k * batch, (k + 1) * batch)
+            params, grads, room = parts[n]
+            loss = _gradients_many(params, grads, big_x[:n, now], big_y[:n, now], weight[:n, now], relu[:n], room)
+            total[:n] += loss * weight[:n, now].sum(axis=1)
+            counts[:n] += 1
+            scale = (lr * np.sqrt(1.0 - BETA2 ** counts[:n]) / (1.0 - BETA1 ** counts[:n])).astype(DTYPE)
+            _adam(p[:n], g[:n], m[:n], v[:n], scale[:, None], a[:n], b[:n])
         epoch_loss = total / sizes
-        for i in range(n_series):
-            if live[i]:
-                loss[i] = epoch_loss[i]
-                if not np.isfinite(epoch_loss[i]):
-                    live[i] = False
-                    status[i] = "diverged"
-                    frozen[i] = pack({key: p[key][i] for key in p}).astype(np.float64)
-    out = []
-    for i in range(n_series):
-        if i in frozen:
-            out.append((frozen[i], float(loss[i]), status[i]))
-            continue
-        q = {key: p[key][i] for key in p}
-        pred, _ = forward(q, np.asarray(xs[i], dtype=DTYPE), bool(relu[i]))
-        st = "dead_head" if relu[i] and np.all(pred == 0.0) else "ok"
-        out.append((pack(q).astype(np.float64), float(loss[i]), st))
+        for i in np.flatnonzero(~np.isfinite(epoch_loss)):
+            if out[order[i]] is None:
+                out[order[i]] = (p[i].astype(np.float64), float(epoch_loss[i]), "diverged")
+    for i, at in enumerate(order):
+        if out[at] is None:
+            dead = relu[i] and np.all(forward({k: w[i] for k, w in _views(p, units).items()},
+                                              np.asarray(xs[at], dtype=DTYPE), True)[0] == 0.0)
+            out[at] = (p[i].astype(np.float64), float(epoch_loss[i]), "dead_head" if dead else "ok")
     return out
 
 
+def _adam(p, g, m, v, scale, a, b) -> None:
+    """One Adam update of the weights ``p`` and moments ``m`` and ``v`` in place; ``a`` and ``b`` are scratch."""
+    m *= BETA1
+    m += np.multiply(g, 1.0 - BETA1, out=a)
+    v *= BETA2
+    np.multiply(g, 1.0 - BETA2, out=a)
+    a *= g
+    v += a
+    np.multiply(m, scale, out=a)
+    np.sqrt(v, out=b)
+    b += EPSILON
+    a /= b
+    p -= a
+
+
 def make_partition_trainer(keys: list[str], head_col: str, seed: int, units: int,
                            epochs: int, chunk: int = 32):
     """A map-in-pandas function: a partition of whole series in, one model row each out.

@@ -1,6 +1,7 @@
 """LSTM: exact gradients, falling loss, fixed seeds, and the Spark jobs' shapes."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -157,3 +158,32 @@ def test_every_task_trains_about_as_many_series(spark):
     models = M.lstm_fit(windows, ["state"], "linear", units=2, epochs=1, partitions=10)
     sizes = [r["count"] for r in models.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40 and max(sizes) <= 5
+
+
+def _toy_windows(n, k):
+    s = (np.arange(n) / n) ** k
+    return np.stack([s[i - 18:i] for i in range(18, n)]), s[18:]
+
+
+def test_a_batch_allocates_next_to_nothing():
+    xs, ys = (np.stack(v).astype(L.DTYPE) for v in zip(*[_toy_windows(50, k) for k in range(1, 5)]))
+    weights = np.stack([L.pack(L.init_params(np.random.default_rng(k), 50)) for k in range(4)]).astype(L.DTYPE)
+    p, grads = L._views(weights, 50), L._views(np.zeros_like(weights), 50)
+    space = L._workspace(4, 32, 18, 50)
+    tracemalloc.start()
+    L._gradients_many(p, grads, xs, ys, np.ones_like(ys), np.zeros(4, dtype=bool), space)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(a.nbytes for a in space.values()) / 20
+    for i in range(4):
+        alone = L.gradients({k: v[i] for k, v in p.items()}, xs[i], ys[i], False)[1]
+        assert all(np.allclose(grads[k][i], alone[k], rtol=1e-3, atol=1e-5) for k in alone)
+
+
+def test_a_diverging_series_leaves_the_others_alone():
+    x, y = _toy_windows(120, 2)
+    alone = L.train(x, y, False, 5, units=4, epochs=3)
+    bad, good, short = L.train_many([x, x, x[:40]], [np.full_like(y, np.nan), y, y[:40]], [False] * 3, [1, 5, 6],
+                                    units=4, epochs=3)
+    assert bad[2] == "diverged" and good[2] == short[2] == "ok"
+    assert np.allclose(good[0], alone[0], atol=1e-6) and np.isfinite(short[0]).all()
