licenses: search a text once per rule and build the rule table in one call

Symptom: The license scan took 392 CPU seconds per GB of documents (0.51 GB), and seconds to plan before any task ran.
Evidence: Most of the task time went to the few texts that hint at a license: each rule's pattern was run over the text three times, and each keyword was looked for once per rule. The rule table was built from thousands of single column calls.
Fix: Cut the marked text once and read a rule's places in one pass over the parts; look for each keyword once and then try its rules; send the table as one JSON literal, which Spark folds into a constant.
Effect: at 0.6 GB of input CPU 1276 -> 452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 107 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11463 -> 3646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 270 -> 91 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 231 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,8 @@ lower priority is dropped, so that "licensed under the MIT License" counts once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
 
@@ -143,6 +144,8 @@ HINTS = ("licen", "gpl", "cc", "apache", "bsd", "wtfpl", "creative commons", "pr
 #: Or it is a grant of a short identifier.
 SHORT_HINT = r"under[^0-9a-z]+(?:(?:the|terms|of|an?)[^0-9a-z]+)*+(?:" + "|".join(sorted({k for _, k, _ in SHORT})) + ")"
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+#: Keywords as they stand among the words, each with its rules.
+KEYWORDS = "array<struct<word:string,rules:array<struct<label:string,priority:int,pattern:string,base:boolean>>>>"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -165,20 +168,23 @@ def license_rules() -> tuple[Rule, ...]:
 
 
 def _places(words: Column, rule: Column) -> Column:
-    """Detections of one rule: its pattern's places among the words, counted from 0."""
+    """Detections of one rule: its pattern's places among the words, counted from 0.
+
+    The text is searched and cut once; each part but the first begins with a place, which ends at "\\x02".
+    """
     marked = F.regexp_replace(words, F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )")), F.lit("\x01$0\x02"))
-    parts = F.transform(F.split(marked, "\x01"), lambda p: F.struct(
-        (F.length(p) - F.length(F.replace(p, F.lit(" ")))).alias("spaces"),
-        F.size(F.split(F.substring_index(p, "\x02", 1), " ")).alias("words")))
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    found = F.aggregate(
-        F.slice(parts, 2, F.size(parts)),
-        F.struct(F.element_at(parts, 1)["spaces"].alias("before"), empty.alias("found")),
-        lambda s, p: F.struct((s["before"] + p["spaces"]).alias("before"), F.concat(s["found"], F.array(F.struct(
-            (s["before"] - 1).alias("start"), (s["before"] - 1 + p["words"]).alias("end")))).alias("found")))["found"]
-    return F.transform(found, lambda f: F.struct(
-        f["start"].alias("start"), (-f["end"]).alias("minus_end"), (-rule["priority"]).alias("minus_priority"),
-        rule["label"].alias("label"), rule["base"].alias("base")))
+    empty = F.array().cast("array<struct<start:int,minus_end:int,minus_priority:int,label:string,base:boolean>>")
+
+    def step(state, part):
+        start = state["before"] - 1
+        end = start + F.size(F.split(F.substring_index(part, "\x02", 1), " "))
+        place = F.struct(start.alias("start"), (-end).alias("minus_end"), (-rule["priority"]).alias("minus_priority"),
+                         rule["label"].alias("label"), rule["base"].alias("base"))
+        spaces = F.length(part) - F.length(F.replace(part, F.lit(" ")))
+        return F.struct((state["before"] + spaces).alias("before"), F.when(
+            F.contains(part, F.lit("\x02")), F.concat(state["found"], F.array(place))).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(F.split(marked, "\x01"), F.struct(F.lit(0).alias("before"), empty.alias("found")), step)["found"]
 
 
 def _outermost(found: Column) -> Column:
@@ -210,9 +216,9 @@ def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
     rules = license_rules() if rules is None else rules
     keep = df.columns if keep is None else keep
     value = F.coalesce(column(text).cast("string"), F.lit(""))
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"),
-                               F.lit(f" {r.keyword}").alias("keyword"), F.lit(r.pattern).alias("pattern"),
-                               F.lit(r.base).alias("base")) for r in rules])
+    keywords = F.from_json(F.lit(json.dumps([
+        {"word": f" {keyword}", "rules": [asdict(r) for r in rules if r.keyword == keyword]}
+        for keyword in dict.fromkeys(r.keyword for r in rules)])), KEYWORDS)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     low = F.lower("text")
     hinted = reduce(or_, [F.contains(low, F.lit(h)) for h in hints]) | F.rlike(low, F.lit(SHORT_HINT))
@@ -221,8 +227,8 @@ def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
         F.when(hinted, F.concat(F.lit(" "), F.trim(F.regexp_replace(
             F.translate("text", upper, lower), BETWEEN, " ")), F.lit(" "))).alias("words"))
     none = F.array().cast("array<struct<start:int,minus_end:int,minus_priority:int,label:string,base:boolean>>")
-    found = F.flatten(F.transform(F.filter(table, lambda r: F.contains("words", r["keyword"])),
-                                  lambda r: _places(F.col("words"), r)))
+    tried = F.flatten(F.transform(F.filter(keywords, lambda k: F.contains("words", k["word"])), lambda k: k["rules"]))
+    found = F.flatten(F.transform(tried, lambda r: _places(F.col("words"), r)))
     rows = rows.select("row", "n_words", F.when(F.col("words").isNull(), none).otherwise(F.array_sort(found)).alias("found"))
     return rows.select("*", F.when(F.size("found") == 0, none).otherwise(_outermost(F.col("found"))).alias("kept"))
 
