@@ -3,7 +3,8 @@
 Each operator is a DataFrame-to-DataFrame function built from native
 expressions, so a chain of them collapses into one projection and filter
 inside whole-stage code generation, with no shuffle and no Python worker.
-Only the header repair collects anything to the driver: one row of names.
+Only the header repair collects anything to the driver: the places of the
+stray rows and one row of names.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from epilake.functions.codes import (COUNTY_FIPS_RANGE, STATE_FIPS_RANGE, in_range,
                                      text_code_to_int, zero_pad)
 from epilake.functions.dates import compact_to_iso_text
-from epilake.sources.files import FILE_COLUMN, ROW_COLUMN, leading_rows
+from epilake.sources.files import FILE_COLUMN, ROW_COLUMN, leading_positions, leading_rows
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -189,15 +190,15 @@ def strip_quotes(df: DataFrame) -> DataFrame:
 def drop_leading_rows(df: DataFrame, n: int = 1) -> DataFrame:
     """Remove the first ``n`` rows in storage order, whatever they hold.
 
-    ``df`` must carry the storage-order columns. The first rows are found by
-    a bounded top-n and removed by an anti join against that broadcast
-    n-row set, so an equal row elsewhere stays. The order columns are kept;
-    ``without_order`` removes them.
+    ``df`` must carry the storage-order columns. The places of the first rows
+    are looked up and filtered out, so an equal row elsewhere stays. The order
+    columns are kept; ``without_order`` removes them.
     """
     if n <= 0:
         return df
-    first = F.broadcast(leading_rows(df.select(FILE_COLUMN, ROW_COLUMN), n))
-    return df.join(first, on=[FILE_COLUMN, ROW_COLUMN], how="left_anti")
+    for path, row in leading_positions(df, n):
+        df = df.filter((F.col(FILE_COLUMN) != path) | (F.col(ROW_COLUMN) != row))
+    return df
 
 
 def without_order(df: DataFrame) -> DataFrame:

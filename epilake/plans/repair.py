@@ -3,9 +3,9 @@
 Three tables carry a stray first row (a repeated header or the source's
 column titles), and the abbreviation table carries two, the second holding
 the real column names. Rows are located by storage order (file path, then
-row position) captured at the scan, removed with a broadcast anti join of
-that bounded set, and every table is then filled and stripped of double
-quotes in a single projection before it is exported.
+row position) captured at the scan and filtered out, and every table is
+then filled and stripped of double quotes in a single projection before it
+is exported.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from epilake.functions.dates import (compact_to_iso_text, forecast_calendar, par
                                      parse_report_time)
 from epilake.operators import cleaning as C
 from epilake.operators import series as S
-from epilake.sources.files import FILE_COLUMN, ROW_COLUMN
+from epilake.sources.files import FILE_COLUMN, ROW_COLUMN, with_storage_order
 
 CODE_CASES = [
     # input, county_fips, state_fips, zip
@@ -136,6 +136,20 @@ def test_drop_leading_rows_is_by_position(spark):
     assert sorted(tuple(r) for r in out) == [("a", "1"), ("b", "2")]
 
 
+def test_drop_leading_rows_across_files(spark, tmp_path):
+    folder = str(tmp_path / "a b")
+    for i, values in enumerate([[], ["x"], ["x", None, "y"], ["x"]]):
+        spark.createDataFrame([(v,) for v in values], "a string").coalesce(1).write.parquet(f"{folder}/part={i}")
+    df = with_storage_order(spark.read.parquet(folder))
+    everything = [(1, "x"), (2, "x"), (2, None), (2, "y"), (3, "x")]
+    for n in range(7):
+        out = C.drop_leading_rows(df, n)
+        assert sorted(((r["part"], r["a"]) for r in out.collect()), key=str) == sorted(everything[n:], key=str)
+        assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    late = C.drop_leading_rows(df.filter("part > 1 AND a IS NULL OR part = 3"), 1)
+    assert [(r["part"], r["a"]) for r in late.collect()] == [(3, "x")]
+
+
 def test_promote_header(spark):
     df = _ordered(spark, [("col0", "col1"), ("State", "Abbreviation"), ("Alabama", "AL")])
     out = C.promote_header(df, skip=1)
